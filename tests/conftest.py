@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
@@ -19,6 +20,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (SparkSession.builder.master("local[8]")
          .appName("solvency-tests")
