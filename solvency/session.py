@@ -61,3 +61,34 @@ def clear_memo() -> None:
     """Forget every cached intermediate result (tables stay on disk)."""
     with _lock:
         _memo.clear()
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Operators that run pandas functions on executors call this once per
+    application; the package is zipped and distributed with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _lock:
+        if app in _shipped:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        base = os.path.dirname(pkg_dir)
+        fd, path = tempfile.mkstemp(prefix="solvency-", suffix=".zip")
+        with os.fdopen(fd, "wb") as fh, zipfile.ZipFile(fh, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, base))
+        sc.addPyFile(path)
+        _shipped.add(app)
