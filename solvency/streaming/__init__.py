@@ -1,0 +1 @@
+"""Incremental intake of received statement files with Structured Streaming."""
