@@ -81,22 +81,22 @@ class CoxFitError(ValueError):
     """The model cannot be fitted (no events, constant or collinear covariates, divergence)."""
 
 
-def _efron_block(k: int, offsets: dict):
+def _efron_block(k: int):
     """pandas function: Efron log-likelihood, gradient and information of one duration block.
 
-    Rows are the per-duration sums of the block; ``offsets[block]`` holds the
+    Rows are the per-duration sums of the block; the ``o_*`` columns hold the
     risk-set sums of all later blocks, so reverse cumulative sums inside the
-    block plus the offset give the full risk set of each duration.
+    block plus that offset give the full risk set of each duration.
     """
     pairs = _pairs(k)
     s_cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in pairs]
 
     def run(pdf):
         import pandas as pd
-        b = int(pdf["_blk"].iloc[0])
         pdf = pdf.sort_values("duration", ascending=False)
         S = pdf[s_cols].to_numpy(float)
-        R = np.cumsum(S, axis=0) + np.asarray(offsets[b], dtype=float)
+        off = pdf[[f"o_{c}" for c in s_cols]].iloc[0].to_numpy(float)
+        R = np.cumsum(S, axis=0) + np.nan_to_num(off)
         d = pdf["d"].to_numpy(float).astype(np.int64)
         has = d > 0
         out = {"ll": 0.0}
@@ -144,23 +144,23 @@ def _efron_sums(frame: DataFrame, duration: str, event: str, xs: Sequence[str],
                  f"sum(_ev * _w * {xs[i]} * {xs[j]}) AS e2_{i}_{j}"]
     aggs = [F.expr(e) for e in strs]
     per_t = d.groupBy(scan.block_of("duration", boundaries).alias("_blk"),
-                      F.col("duration")).agg(*aggs).persist()
-    try:
-        s_cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in pairs]
-        totals = {r["_blk"]: np.array([r[c] for c in s_cols], dtype=float)
-                  for r in per_t.groupBy("_blk").agg(
-                      *[F.expr(f"sum({c}) AS {c}") for c in s_cols]).collect()}
-        offsets, acc = {}, np.zeros(len(s_cols))
-        for b in sorted(totals, reverse=True):
-            offsets[b] = acc.copy()
-            acc = acc + totals[b]
-        session.ship_package(frame.sparkSession)
-        schema = ", ".join(["ll double"] + [f"g_{i} double" for i in range(k)]
-                           + [f"h_{i}_{j} double" for i, j in pairs])
-        parts = per_t.groupBy("_blk").applyInPandas(_efron_block(k, offsets), schema)
-        row = parts.agg(*[F.expr(f"sum({c}) AS {c}") for c in parts.columns]).first()
-    finally:
-        per_t.unpersist()
+                      F.col("duration")).agg(*aggs)
+    s_cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in pairs]
+    if boundaries:
+        # risk-set sums of all later blocks, for every block, inside the same plan:
+        # each block's totals are sent to every earlier block (at most n_blocks^2 rows)
+        totals = per_t.groupBy("_blk").agg(*[F.expr(f"sum({c}) AS {c}") for c in s_cols])
+        offsets = totals.where(F.col("_blk") > 0).withColumn(
+            "_target", F.explode(F.sequence(F.lit(0), F.col("_blk") - 1))) \
+            .groupBy("_target").agg(*[F.expr(f"sum({c}) AS o_{c}") for c in s_cols])
+        joined = per_t.join(offsets, per_t["_blk"] == offsets["_target"], "left").drop("_target")
+    else:
+        joined = per_t.select("*", *[F.lit(0.0).alias(f"o_{c}") for c in s_cols])
+    session.ship_package(frame.sparkSession)
+    schema = ", ".join(["ll double"] + [f"g_{i} double" for i in range(k)]
+                       + [f"h_{i}_{j} double" for i, j in pairs])
+    parts = joined.groupBy("_blk").applyInPandas(_efron_block(k), schema)
+    row = parts.agg(*[F.expr(f"sum({c}) AS {c}") for c in parts.columns]).first()
     grad = np.array([row[f"g_{i}"] for i in range(k)], dtype=float)
     info = np.zeros((k, k))
     for i, j in pairs:
@@ -186,8 +186,12 @@ def prepare_frame(df: DataFrame, duration: str, event: str, covariates: Sequence
     return frame, xs, means, stats, sds
 
 
+# Distinct durations handled by one task of the Newton step.
+DURATIONS_PER_BLOCK = 100_000
+
+
 def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
-            tol: float = 1e-10, max_iter: int = 50, n_blocks: int = 16) -> CoxFit:
+            tol: float = 1e-9, max_iter: int = 50, n_blocks: int | None = None) -> CoxFit:
     """Unpenalised Cox model with Efron ties, fitted by Newton-Raphson with step halving."""
     covariates = list(covariates)
     frame, xs, means, stats, sds = prepare_frame(df, duration, event, covariates)
@@ -198,7 +202,9 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
         for c, sd in zip(covariates, sds):
             if sd is None or sd <= 1e-12:
                 raise CoxFitError(f"covariate {c!r} is constant")
-        boundaries = scan.block_boundaries(frame, duration, n_blocks)
+        if n_blocks is None:
+            n_blocks = math.ceil(int(stats["durations"]) / DURATIONS_PER_BLOCK)
+        boundaries = scan.block_boundaries(frame, duration, n_blocks) if n_blocks > 1 else []
         beta = np.zeros(len(covariates))
         ll, grad, info = _efron_sums(frame, duration, event, xs, beta, boundaries)
         ll_null = ll
@@ -210,6 +216,10 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
                 raise CoxFitError("covariates are collinear: singular information matrix") from e
             if np.linalg.cond(info) > 1e12:
                 raise CoxFitError("covariates are collinear: ill-conditioned information matrix")
+            if np.max(np.abs(step)) < tol:
+                # converged: the remaining step changes the likelihood by O(step^2)
+                beta = beta + step
+                break
             scale = 1.0
             while True:
                 cand = beta + scale * step
@@ -219,11 +229,7 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
                 scale /= 2.0
                 if scale < 1e-8:
                     raise CoxFitError("Newton steps do not improve the likelihood")
-            moved = np.max(np.abs(cand - beta))
-            gain = ll_c - ll
             beta, ll, grad, info = cand, ll_c, grad_c, info_c
-            if moved < tol or (abs(gain) < 1e-14 and moved < 1e-7):
-                break
         else:
             raise CoxFitError(f"no convergence in {max_iter} Newton steps")
         if np.any(np.abs(beta) > 50):

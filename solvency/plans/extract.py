@@ -17,9 +17,13 @@ def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid extract statements, written once per application."""
-    return session.memoized(spark, ("parsed_extract", data_dir), lambda: session.materialize(
-        extract.valid_statements(judged_lines(spark, data_dir)), "parsed_extract"))
+    """Valid extract statements, written once per application with the quarantined lines."""
+    def build():
+        judged = session.materialize(judged_lines(spark, data_dir), "judged_extract")
+        session.memoized(spark, ("extract_quarantine", data_dir), lambda: session.materialize(
+            extract.quarantined_lines(judged), "extract_quarantine"))
+        return session.materialize(extract.valid_statements(judged), "parsed_extract")
+    return session.memoized(spark, ("parsed_extract", data_dir), build)
 
 
 def parse_panel_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +33,9 @@ def parse_panel_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received data lines failing validation, with the first reason."""
-    return extract.quarantined_lines(judged_lines(spark, data_dir))
+    parsed_extract(spark, data_dir)
+    return session.memoized(spark, ("extract_quarantine", data_dir),
+                            lambda: extract.quarantined_lines(judged_lines(spark, data_dir)))
 
 
 def panel_candidates(panel_rows: DataFrame) -> DataFrame:

@@ -323,3 +323,28 @@ def riskiest_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     base = survival.baseline_hazard(train_rows(spark, data_dir), fit)
     scored = survival.risk_scores(test_rows(spark, data_dir), fit)
     return _top_k(survival.expected_lifetimes(scored, base))
+
+
+def survival_frame_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the ratio panel, rows kept in the model frame, and rows dropped as incomplete."""
+    total = panel.ratio_panel_table(spark, data_dir).count()
+    kept = model_frame(spark, data_dir).count()
+    return spark.createDataFrame([(total, kept, total - kept)],
+                                 "ratio_panel_rows long, model_rows long, dropped_rows long")
+
+
+def default_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted one-year default probability against observed defaults, per predicted decile.
+
+    Deciles are cut at exact quantiles of the predicted probability; each row
+    reports the rows of the decile, their mean prediction and the share of them
+    flagged as defaults in the same year.
+    """
+    from ..operators import features as feature_ops
+    pd1 = default_probability(spark, data_dir).where(F.col("horizon_years") == 1)
+    rows = pd1.join(model_frame(spark, data_dir).select("row_id", "event"), "row_id")
+    edges = feature_ops.quantile_edges(rows, ["default_probability"], 10)["default_probability"]
+    return rows.withColumn("decile", feature_ops.bin_code("default_probability", edges)).groupBy(
+        "decile").agg(F.count(F.lit(1)).alias("row_count"),
+                      F.avg("default_probability").alias("mean_predicted"),
+                      F.avg(F.col("event").cast("double")).alias("observed_share"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import dates, labels, ratios
-from ..functions.numeric import nan_to_null, null_if_zero
+from ..functions.numeric import null_if_zero
 from ..operators import cleaning
 from ..schema import IMPUTED_AMOUNTS, PANEL_COLUMNS, RATIO_COLUMNS
 from ..sources import tables
@@ -19,9 +19,14 @@ AGE_AS_OF = dt.date(2025, 1, 1)
 
 
 def typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded panel, written once per application."""
-    return session.memoized(spark, ("typed_panel", data_dir), lambda: session.materialize(
-        tables.load_panel(spark, data_dir), "typed_panel"))
+    """The loaded panel, written once per application together with its quarantine."""
+    def build():
+        kept, quarantine = tables.split_panel(tables.read_table(spark, data_dir, "firm_years"))
+        written = session.materialize(kept, "typed_panel")
+        session.memoized(spark, ("panel_quarantine", data_dir),
+                         lambda: session.materialize(quarantine, "panel_quarantine"))
+        return written
+    return session.memoized(spark, ("typed_panel", data_dir), build)
 
 
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,9 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows set aside by the load for lacking a company or fiscal year."""
-    return tables.panel_quarantine(spark, data_dir)
+    typed_panel(spark, data_dir)
+    return session.memoized(spark, ("panel_quarantine", data_dir),
+                            lambda: tables.panel_quarantine(spark, data_dir))
 
 
 def canonicalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
