@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import session
+
 from . import quantiles
 
 # Consecutive candidate edges closer than this collapse into one.
@@ -43,7 +45,7 @@ def quantile_edges(df: DataFrame, cols: Sequence[str], n_bins: int = 5,
 
 def edges_frame(spark, edges: dict[str, list[float]], name: str = "ratio") -> DataFrame:
     rows = [(c, i, float(e)) for c, es in edges.items() for i, e in enumerate(es)]
-    return spark.createDataFrame(rows, f"{name} string, edge_index int, edge double")
+    return session.rows_frame(spark, rows, f"{name} string, edge_index int, edge double")
 
 
 def bin_code(col: str | Column, edges: Sequence[float]) -> Column:

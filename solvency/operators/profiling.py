@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import session
+
 from . import quantiles
 
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
@@ -109,7 +111,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5,
         q1, med, q3 = qs[c]
         rows.append((c, counts[c], float(q1), float(med), float(q3),
                      float(row[f"lw_{c}"]), float(row[f"uw_{c}"]), int(row[f"out_{c}"])))
-    return spark.createDataFrame(rows, "column_name string, value_count long, q1 double, "
+    return session.rows_frame(spark, rows, "column_name string, value_count long, q1 double, "
                                        "median double, q3 double, lower_whisker double, "
                                        "upper_whisker double, outliers long")
 
@@ -134,7 +136,7 @@ def describe(df: DataFrame, cols: Sequence[str], name: str = "ratio") -> DataFra
                      row[f"min_{c}"], p25, p50, p75, row[f"max_{c}"]))
     schema = (f"{name} string, value_count long, mean double, std double, min_value double, "
               "p25 double, p50 double, p75 double, max_value double")
-    return spark.createDataFrame(
+    return session.rows_frame(spark, 
         [tuple(None if v is None else (float(v) if i > 1 else v) for i, v in enumerate(r))
          for r in rows], schema)
 
@@ -159,8 +161,8 @@ def equal_width_histograms(df: DataFrame, cols: Sequence[str], bins: int,
             lo, hi = lo - 0.5, hi + 0.5
         ranges[c] = (lo, hi, (hi - lo) / bins)
     if not ranges:
-        return spark.createDataFrame([], f"{name} string, bin int, lower double, upper double, "
-                                         "row_count long")
+        return session.rows_frame(
+            spark, [], f"{name} string, bin int, lower double, upper double, row_count long")
     parts = []
     for c, (lo, hi, w) in ranges.items():
         b = F.least(F.lit(bins - 1), F.floor((F.col(c) - F.lit(lo)) / F.lit(w)).cast("int"))
@@ -168,7 +170,7 @@ def equal_width_histograms(df: DataFrame, cols: Sequence[str], bins: int,
     counted = (df.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
                .where(F.col("bin").isNotNull())
                .groupBy(name, "bin").agg(F.count(F.lit(1)).alias("row_count")))
-    grid = spark.createDataFrame(
+    grid = session.rows_frame(spark, 
         [(c, i, lo + i * w, lo + (i + 1) * w) for c, (lo, hi, w) in ranges.items()
          for i in range(bins)],
         f"{name} string, bin int, lower double, upper double")

@@ -50,22 +50,24 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]],
     eps = 1.0 / accuracy
     lows: dict[tuple[str, int], float | None] = {}
     highs: dict[tuple[str, int], float | None] = {}
-    # Round 1: sketch brackets around every wanted rank.
+    # Round 1: one sketch per column brackets every wanted rank of that column.
     aggs = []
+    probs: dict[str, list[float]] = {}
     for c in cols:
         n = counts[c]
+        ps = []
         for k in sorted(wanted[c]):
             if not 0 <= k < n:
                 raise ValueError(f"rank {k} out of range for {c} with {n} values")
-            p_lo = max(0.0, k / n - 2 * eps)
-            p_hi = min(1.0, (k + 1) / n + 2 * eps)
-            x = F.when(_usable(c, doubles[c]), F.col(c))
-            aggs.append(F.percentile_approx(x, [p_lo, p_hi], accuracy).alias(f"b_{c}_{k}"))
+            ps += [max(0.0, k / n - 2 * eps), min(1.0, (k + 1) / n + 2 * eps)]
+        probs[c] = ps
+        x = F.when(_usable(c, doubles[c]), F.col(c))
+        aggs.append(F.percentile_approx(x, ps, accuracy).alias(f"b_{c}"))
     row = df.agg(*aggs).first()
     for c in cols:
-        for k in wanted[c]:
-            lo, hi = row[f"b_{c}_{k}"]
-            lows[(c, k)], highs[(c, k)] = lo, hi
+        vals = row[f"b_{c}"]
+        for i, k in enumerate(sorted(wanted[c])):
+            lows[(c, k)], highs[(c, k)] = vals[2 * i], vals[2 * i + 1]
     subset = {key: None for key in pending}  # None: the whole column
     offset = {key: 0 for key in pending}
     def _inside(c: str, k: int):

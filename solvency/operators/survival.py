@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
 from . import scan
 from .stats import chi2_sf, normal_two_sided_p
 
@@ -81,34 +82,100 @@ class CoxFitError(ValueError):
     """The model cannot be fitted (no events, constant or collinear covariates, divergence)."""
 
 
-def _efron_block(k: int):
-    """pandas function: Efron log-likelihood, gradient and information of one duration block.
+def _value_names(k: int) -> list[str]:
+    pairs = _pairs(k)
+    return (["s0", "d", "e0", "ev_eta"] + [f"s1_{i}" for i in range(k)]
+            + [f"e1_{i}" for i in range(k)] + [f"x1_{i}" for i in range(k)]
+            + [f"s2_{i}_{j}" for i, j in pairs] + [f"e2_{i}_{j}" for i, j in pairs])
+
+
+def _reduce_by_key(keys: np.ndarray, values: np.ndarray):
+    """Sum the rows of ``values`` sharing a key; keys come back sorted ascending."""
+    order = np.argsort(keys, kind="stable")
+    ks, vs = keys[order], values[order]
+    starts = np.flatnonzero(np.r_[True, ks[1:] != ks[:-1]]) if len(ks) else np.zeros(0, int)
+    return ks[starts], np.add.reduceat(vs, starts, axis=0) if len(ks) else vs
+
 
-    Rows are the per-duration sums of the block; the ``o_*`` columns hold the
-    risk-set sums of all later blocks, so reverse cumulative sums inside the
-    block plus that offset give the full risk set of each duration.
+def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray,
+                  boundaries: Sequence[float]):
+    """mapInPandas function: per-duration sums of w, w*x, w*x*x' (all rows and events)."""
+    k = len(xs)
+    pairs = _pairs(k)
+    ii = np.array([i for i, _ in pairs], dtype=int)
+    jj = np.array([j for _, j in pairs], dtype=int)
+    bounds = np.asarray(boundaries, dtype=float)
+
+    def run(batches):
+        import pandas as pd
+        keys, vals = [], []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            t = pdf[duration].to_numpy(float)
+            e = pdf[event].to_numpy(float)
+            X = pdf[list(xs)].to_numpy(float)
+            eta = X @ beta
+            w = np.exp(eta)
+            XX = X[:, ii] * X[:, jj]
+            V = np.column_stack([w, e, e * w, e * eta, w[:, None] * X, (e * w)[:, None] * X,
+                                 e[:, None] * X, w[:, None] * XX, (e * w)[:, None] * XX])
+            kk, vv = _reduce_by_key(t, V)
+            keys.append(kk)
+            vals.append(vv)
+        if not keys:
+            return
+        kk, vv = _reduce_by_key(np.concatenate(keys), np.vstack(vals))
+        blk = np.searchsorted(bounds, kk, side="right") if len(bounds) else np.zeros(len(kk), int)
+        yield pd.DataFrame({"_blk": blk.astype("int32"), "duration": kk, "v": list(vv)})
+    return run
+
+
+def _block_totals(k: int):
+    """applyInPandas function: risk-set column totals of one duration block."""
+    n_risk = 1 + k + len(_pairs(k))
+
+    def run(pdf):
+        import pandas as pd
+        V = np.vstack(pdf["v"].to_numpy())
+        names = _value_names(k)
+        risk_idx = [names.index("s0")] + [names.index(f"s1_{i}") for i in range(k)] + \
+            [names.index(f"s2_{i}_{j}") for i, j in _pairs(k)]
+        tot = V[:, risk_idx].sum(axis=0)
+        assert len(tot) == n_risk
+        return pd.DataFrame({"_blk": [int(pdf["_blk"].iloc[0])], "t": [list(tot)]})
+    return run
+
+
+def _efron_block(k: int, offsets: dict):
+    """applyInPandas function: Efron log-likelihood, gradient and information of one block.
+
+    Rows are partial per-duration sums; they are merged per duration, and the
+    risk set of each duration is the reverse cumulative sum inside the block
+    plus ``offsets[block]``, the totals of all later blocks.
     """
     pairs = _pairs(k)
-    s_cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in pairs]
+    names = _value_names(k)
+    pos = {n: i for i, n in enumerate(names)}
+    risk_idx = [pos["s0"]] + [pos[f"s1_{i}"] for i in range(k)] + [pos[f"s2_{i}_{j}"]
+                                                                    for i, j in pairs]
 
     def run(pdf):
         import pandas as pd
-        pdf = pdf.sort_values("duration", ascending=False)
-        S = pdf[s_cols].to_numpy(float)
-        off = pdf[[f"o_{c}" for c in s_cols]].iloc[0].to_numpy(float)
-        R = np.cumsum(S, axis=0) + np.nan_to_num(off)
-        d = pdf["d"].to_numpy(float).astype(np.int64)
+        b = int(pdf["_blk"].iloc[0])
+        keys, V = _reduce_by_key(pdf["duration"].to_numpy(float), np.vstack(pdf["v"].to_numpy()))
+        V = V[::-1]  # descending duration
+        off = np.asarray(offsets.get(b, np.zeros(len(risk_idx))), dtype=float)
+        R = np.cumsum(V[:, risk_idx], axis=0) + off
+        d = V[:, pos["d"]].round().astype(np.int64)
         has = d > 0
-        out = {"ll": 0.0}
-        out.update({f"g_{i}": 0.0 for i in range(k)})
-        out.update({f"h_{i}_{j}": 0.0 for i, j in pairs})
+        ll, g, h = 0.0, np.zeros(k), np.zeros(len(pairs))
         if has.any():
-            R, d_e = R[has], d[has]
-            e0 = pdf["e0"].to_numpy(float)[has]
-            E1 = pdf[[f"e1_{i}" for i in range(k)]].to_numpy(float)[has]
-            E2 = pdf[[f"e2_{i}_{j}" for i, j in pairs]].to_numpy(float)[has]
-            X1 = pdf[[f"x1_{i}" for i in range(k)]].to_numpy(float)[has]
-            ev_eta = pdf["ev_eta"].to_numpy(float)[has]
+            R, Vh, d_e = R[has], V[has], d[has]
+            e0 = Vh[:, pos["e0"]]
+            E1 = Vh[:, [pos[f"e1_{i}"] for i in range(k)]]
+            E2 = Vh[:, [pos[f"e2_{i}_{j}"] for i, j in pairs]]
+            X1 = Vh[:, [pos[f"x1_{i}"] for i in range(k)]]
             idx = np.repeat(np.arange(len(d_e)), d_e)
             starts = np.cumsum(d_e) - d_e
             ell = np.arange(len(idx)) - starts[idx]
@@ -116,56 +183,54 @@ def _efron_block(k: int):
             phi = R[idx, 0] - f * e0[idx]
             m = (R[idx, 1:1 + k] - f[:, None] * E1[idx]) / phi[:, None]
             s2 = (R[idx, 1 + k:] - f[:, None] * E2[idx]) / phi[:, None]
-            out["ll"] = float(ev_eta.sum() - np.log(phi).sum())
+            ll = float(Vh[:, pos["ev_eta"]].sum() - np.log(phi).sum())
             g = X1.sum(axis=0) - m.sum(axis=0)
-            for i in range(k):
-                out[f"g_{i}"] = float(g[i])
-            for p_, (i, j) in enumerate(pairs):
-                out[f"h_{i}_{j}"] = float(s2[:, p_].sum() - (m[:, i] * m[:, j]).sum())
-        return pd.DataFrame({c: [v] for c, v in out.items()})
+            ii = [i for i, _ in pairs]
+            jj = [j for _, j in pairs]
+            h = s2.sum(axis=0) - (m[:, ii] * m[:, jj]).sum(axis=0)
+        return pd.DataFrame({"ll": [ll], "g": [list(map(float, g))], "h": [list(map(float, h))]})
     return run
 
 
 def _efron_sums(frame: DataFrame, duration: str, event: str, xs: Sequence[str],
                 beta: np.ndarray, boundaries: Sequence[float]):
-    """(loglik, gradient, information) of Efron's partial likelihood at ``beta``."""
-    from .. import session
+    """(loglik, gradient, information) of Efron's partial likelihood at ``beta``.
+
+    One partial-aggregation pass per partition (Arrow batches, NumPy), a shuffle
+    of the per-duration partial sums by duration block, and one reduction per
+    block.  With several blocks the totals of later blocks are gathered first
+    (one small row per block).
+    """
+    session.ship_package(frame.sparkSession)
     k = len(xs)
-    pairs = _pairs(k)
-    eta = " + ".join(f"`{x}` * ({float(b)!r})" for x, b in zip(xs, beta)) or "0.0"
-    d = frame.selectExpr(f"`{duration}` AS duration", f"CAST(`{event}` AS DOUBLE) AS _ev", *xs,
-                         f"({eta}) AS _eta").selectExpr("*", "exp(_eta) AS _w")
-    strs = ["sum(_w) AS s0", "sum(_ev) AS d", "sum(_ev * _w) AS e0", "sum(_ev * _eta) AS ev_eta"]
-    for i, x in enumerate(xs):
-        strs += [f"sum(_w * {x}) AS s1_{i}", f"sum(_ev * _w * {x}) AS e1_{i}",
-                 f"sum(_ev * {x}) AS x1_{i}"]
-    for i, j in pairs:
-        strs += [f"sum(_w * {xs[i]} * {xs[j]}) AS s2_{i}_{j}",
-                 f"sum(_ev * _w * {xs[i]} * {xs[j]}) AS e2_{i}_{j}"]
-    aggs = [F.expr(e) for e in strs]
-    per_t = d.groupBy(scan.block_of("duration", boundaries).alias("_blk"),
-                      F.col("duration")).agg(*aggs)
-    s_cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in pairs]
+    beta = np.asarray(beta, dtype=float)
+    partial = frame.select(duration, event, *xs).mapInPandas(
+        _partial_sums(duration, event, xs, beta, boundaries),
+        "_blk int, duration double, v array<double>")
+    offsets: dict[int, np.ndarray] = {}
     if boundaries:
-        # risk-set sums of all later blocks, for every block, inside the same plan:
-        # each block's totals are sent to every earlier block (at most n_blocks^2 rows)
-        totals = per_t.groupBy("_blk").agg(*[F.expr(f"sum({c}) AS {c}") for c in s_cols])
-        offsets = totals.where(F.col("_blk") > 0).withColumn(
-            "_target", F.explode(F.sequence(F.lit(0), F.col("_blk") - 1))) \
-            .groupBy("_target").agg(*[F.expr(f"sum({c}) AS o_{c}") for c in s_cols])
-        joined = per_t.join(offsets, per_t["_blk"] == offsets["_target"], "left").drop("_target")
-    else:
-        joined = per_t.select("*", *[F.lit(0.0).alias(f"o_{c}") for c in s_cols])
-    session.ship_package(frame.sparkSession)
-    schema = ", ".join(["ll double"] + [f"g_{i} double" for i in range(k)]
-                       + [f"h_{i}_{j} double" for i, j in pairs])
-    parts = joined.groupBy("_blk").applyInPandas(_efron_block(k), schema)
-    row = parts.agg(*[F.expr(f"sum({c}) AS {c}") for c in parts.columns]).first()
-    grad = np.array([row[f"g_{i}"] for i in range(k)], dtype=float)
+        partial = partial.persist()
+        totals = {r["_blk"]: np.asarray(r["t"], dtype=float) for r in
+                  partial.groupBy("_blk").applyInPandas(_block_totals(k),
+                                                        "_blk int, t array<double>").collect()}
+        acc = None
+        for b in sorted(totals, reverse=True):
+            offsets[b] = np.zeros_like(totals[b]) if acc is None else acc.copy()
+            acc = totals[b] if acc is None else acc + totals[b]
+    try:
+        rows = partial.groupBy("_blk").applyInPandas(
+            _efron_block(k, offsets), "ll double, g array<double>, h array<double>").collect()
+    finally:
+        if boundaries:
+            partial.unpersist()
+    pairs = _pairs(k)
+    ll = float(sum(r["ll"] for r in rows))
+    grad = np.sum([np.asarray(r["g"], dtype=float) for r in rows], axis=0)
+    hv = np.sum([np.asarray(r["h"], dtype=float) for r in rows], axis=0)
     info = np.zeros((k, k))
-    for i, j in pairs:
-        info[i, j] = info[j, i] = row[f"h_{i}_{j}"]
-    return float(row["ll"]), grad, info
+    for p_, (i, j) in enumerate(pairs):
+        info[i, j] = info[j, i] = hv[p_]
+    return ll, grad, info
 
 
 def prepare_frame(df: DataFrame, duration: str, event: str, covariates: Sequence[str]):
@@ -242,7 +307,7 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
 
 
 def summary_frame(spark, fit: CoxFit) -> DataFrame:
-    return spark.createDataFrame(
+    return session.rows_frame(spark, 
         fit.summary_rows(),
         "covariate string, covariate_index int, coef double, se double, z double, p double, "
         "lower_95 double, upper_95 double")
@@ -405,7 +470,7 @@ def ph_tests(residuals: DataFrame, km: DataFrame, fit: CoxFit, row_id: str = "ro
             shh = r[f"sgg_{g}"] - D * mean_g * mean_g
             stat = shr * shr / (D * fit.variance[c, c] * shh) if shh > 0 else math.nan
             out.append((cov, name, float(stat), chi2_sf(stat, 1) if math.isfinite(stat) else None))
-    return spark.createDataFrame(out, "covariate string, transform string, statistic double, "
+    return session.rows_frame(spark, out, "covariate string, transform string, statistic double, "
                                       "p double")
 
 
@@ -449,7 +514,6 @@ def expected_lifetimes(scored: DataFrame, baseline: DataFrame) -> DataFrame:
     partial hazard with the baseline grid broadcast (its size is checked), and
     joined back to the rows.
     """
-    from .. import session
     spark = scored.sparkSession
     m = baseline.count()
     if m > MAX_BROADCAST_DURATIONS:

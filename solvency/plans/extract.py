@@ -16,14 +16,17 @@ def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.judge_lines(tables.read_table(spark, data_dir, "panel_extract"))
 
 
-def parsed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid extract statements, written once per application with the quarantined lines."""
+def written_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid statements and quarantined lines of the extract, written once per application."""
     def build():
-        judged = session.materialize(judged_lines(spark, data_dir), "judged_extract")
-        session.memoized(spark, ("extract_quarantine", data_dir), lambda: session.materialize(
-            extract.quarantined_lines(judged), "extract_quarantine"))
-        return session.materialize(extract.valid_statements(judged), "parsed_extract")
-    return session.memoized(spark, ("parsed_extract", data_dir), build)
+        judged = judged_lines(spark, data_dir)
+        return (session.materialize(extract.valid_statements(judged), "parsed_extract"),
+                session.materialize(extract.quarantined_lines(judged), "extract_quarantine"))
+    return session.memoized(spark, ("written_extract", data_dir), build)
+
+
+def parsed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return written_extract(spark, data_dir)[0]
 
 
 def parse_panel_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +36,7 @@ def parse_panel_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received data lines failing validation, with the first reason."""
-    parsed_extract(spark, data_dir)
-    return session.memoized(spark, ("extract_quarantine", data_dir),
-                            lambda: extract.quarantined_lines(judged_lines(spark, data_dir)))
+    return written_extract(spark, data_dir)[1]
 
 
 def panel_candidates(panel_rows: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def cox_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model_frame(spark, data_dir).withColumn("_risk", fit.linear_predictor(centred=False))
     st["concordance"] = concordance.concordance_counts(
         scored, "duration", "event", "_risk")["concordance"]
-    return spark.createDataFrame(
+    return session.rows_frame(spark, 
         [(st["row_count"], st["events"], st["durations"], st["loglik_null"], st["loglik"],
           st["lr_statistic"], st["lr_df"], st["lr_p"], st["aic"], st["concordance"])],
         "row_count long, events long, durations long, loglik_null double, loglik double, "
@@ -312,7 +312,7 @@ def cox_holdout_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
         c = concordance.concordance_counts(part, "duration", "event", "_risk")
         rows.append((split, int(cnt["n"]), int(cnt["e"] or 0), c["comparable_pairs"],
                      c["concordant_pairs"], c["tied_pairs"], c["concordance"]))
-    return spark.createDataFrame(rows, "split string, row_count long, events long, "
+    return session.rows_frame(spark, rows, "split string, row_count long, events long, "
                                        "comparable_pairs long, concordant_pairs long, "
                                        "tied_pairs long, concordance double")
 
@@ -329,7 +329,7 @@ def survival_frame_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame
     """Rows of the ratio panel, rows kept in the model frame, and rows dropped as incomplete."""
     total = panel.ratio_panel_table(spark, data_dir).count()
     kept = model_frame(spark, data_dir).count()
-    return spark.createDataFrame([(total, kept, total - kept)],
+    return session.rows_frame(spark, [(total, kept, total - kept)],
                                  "ratio_panel_rows long, model_rows long, dropped_rows long")
 
 

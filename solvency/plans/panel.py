@@ -19,21 +19,23 @@ AGE_AS_OF = dt.date(2025, 1, 1)
 
 
 def typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded panel, written once per application together with its quarantine."""
+    """The loaded panel as a lazy projection of the raw scan (cheap to recompute)."""
+    return tables.load_panel(spark, data_dir)
+
+
+def written_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The typed panel and its quarantine, written once per application."""
     def build():
         kept, quarantine = tables.split_panel(tables.read_table(spark, data_dir, "firm_years"))
-        written = session.materialize(kept, "typed_panel")
-        session.memoized(spark, ("panel_quarantine", data_dir),
-                         lambda: session.materialize(quarantine, "panel_quarantine"))
-        return written
-    return session.memoized(spark, ("typed_panel", data_dir), build)
+        return (session.materialize(kept, "typed_panel"),
+                session.materialize(quarantine, "panel_quarantine"))
+    return session.memoized(spark, ("written_panel", data_dir), build)
 
 
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel, written once per application."""
     def build():
-        p = typed_panel(spark, data_dir)
-        fixed = cleaning.canonicalize_labels(p)
+        fixed = cleaning.canonicalize_labels(typed_panel(spark, data_dir))
         return session.materialize(
             cleaning.fill_from_history(fixed, IMPUTED_AMOUNTS).select(*PANEL_COLUMNS), "clean_panel")
     return session.memoized(spark, ("clean_panel", data_dir), build)
@@ -44,23 +46,20 @@ def with_ratios(df: DataFrame) -> DataFrame:
 
 
 def ratio_panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned panel with its five ratios, written once per application."""
-    return session.memoized(spark, ("ratio_panel", data_dir), lambda: session.materialize(
-        with_ratios(cleaned_panel(spark, data_dir)), "ratio_panel"))
+    """The cleaned panel with its five ratios: a projection of the written clean panel."""
+    return with_ratios(cleaned_panel(spark, data_dir))
 
 
 # --- jobs -----------------------------------------------------------------
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed panel rows with a company and a fiscal year (NaN amounts as NULL)."""
-    return typed_panel(spark, data_dir)
+    """Typed panel rows with a company and a fiscal year (NaN amounts as NULL), written."""
+    return written_panel(spark, data_dir)[0]
 
 
 def load_panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel rows set aside by the load for lacking a company or fiscal year."""
-    typed_panel(spark, data_dir)
-    return session.memoized(spark, ("panel_quarantine", data_dir),
-                            lambda: tables.panel_quarantine(spark, data_dir))
+    """Panel rows set aside by the load for lacking a company or fiscal year, written."""
+    return written_panel(spark, data_dir)[1]
 
 
 def canonicalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +112,9 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratio_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned panel plus the five ratios from the imputed amounts."""
-    return ratio_panel_table(spark, data_dir)
+    """The cleaned panel plus the five ratios from the imputed amounts, written."""
+    return session.memoized(spark, ("ratio_panel", data_dir), lambda: session.materialize(
+        ratio_panel_table(spark, data_dir), "ratio_panel"))
 
 
 def company_age_frame(df: DataFrame, as_of=AGE_AS_OF) -> DataFrame:

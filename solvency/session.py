@@ -92,3 +92,20 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, base))
         sc.addPyFile(path)
         _shipped.add(app)
+
+
+def rows_frame(spark: SparkSession, rows, ddl: str) -> DataFrame:
+    """A small DataFrame of driver-side result rows (reports, edges, statistics).
+
+    The rows become literal structs of a one-row plan, so building and reading
+    the table needs no Python worker.  Meant for bounded results only.
+    """
+    from pyspark.sql import functions as F
+
+    schema = spark.createDataFrame([], ddl).schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                          for v, f in zip(r, schema.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
