@@ -43,6 +43,24 @@ def zero_counts(df: DataFrame) -> DataFrame:
     return _long_format(df.agg(*aggs), df.columns, ["zero_count"])
 
 
+def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with ``distinct_values__<col>``: distinct non-NULL values of each column.
+
+    Values are unpivoted into narrow (column, value as text) pairs, de-duplicated
+    with a partial aggregation, and counted per column.  -0.0 and 0.0 are one
+    value, and so are all NaNs.
+    """
+    parts = []
+    for i, c in enumerate(cols):
+        v = F.col(c) + F.lit(0.0) if _is_double(df, c) else F.col(c)
+        parts.append(F.struct(F.lit(i).alias("i"), v.cast("string").alias("v")))
+    pairs = df.select(F.explode(F.array(*parts)).alias("p")).select("p.i", "p.v") \
+        .where(F.col("v").isNotNull()).distinct()
+    per = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+    return per.agg(*[F.coalesce(F.max(F.when(F.col("i") == i, F.col("n"))), F.lit(0)).cast("long")
+                     .alias(f"distinct_values__{c}") for i, c in enumerate(cols)])
+
+
 def quality_report(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, NaNs, zeros and distinct non-NULL values."""
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -53,8 +71,7 @@ def quality_report(df: DataFrame) -> DataFrame:
                     .alias(f"nan_count__{c}"))
         aggs.append((F.count_if(col == 0) if _is_numeric(df, c) else F.lit(0).cast("long"))
                     .alias(f"zero_count__{c}"))
-        aggs.append(F.count_distinct(col).alias(f"distinct_values__{c}"))
-    row = df.agg(*aggs)
+    row = df.agg(*aggs).crossJoin(distinct_counts(df, df.columns))
     stats = ["null_count", "nan_count", "zero_count", "distinct_values"]
     out = _long_format(row.withColumns({f"row_count__{c}": F.col("rows") for c in df.columns}),
                        df.columns, ["row_count", *stats])
@@ -177,3 +194,27 @@ def equal_width_histograms(df: DataFrame, cols: Sequence[str], bins: int,
     return (grid.join(counted, [name, "bin"], "left")
             .select(name, "bin", "lower", "upper",
                     F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")))
+
+
+def columns_of_type(df: DataFrame, types: Sequence[type]) -> list[str]:
+    """Names of the columns whose Spark type is one of ``types`` (e.g. T.StringType)."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, tuple(types))]
+
+
+def shape(df: DataFrame) -> tuple[int, int]:
+    """(rows, columns) of a DataFrame; counting rows is one aggregation job."""
+    return df.count(), len(df.columns)
+
+
+def threshold_counts(df: DataFrame, conditions: dict[str, object], target: str) -> DataFrame:
+    """Rows per target value, and rows meeting each named condition (NULL never counts)."""
+    return df.groupBy(target).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+          for name, cond in conditions.items()])
+
+
+def group_means(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    """Rows and the mean of each column (over its non-NULL values) per value of ``by``."""
+    return df.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"),
+                              *[F.avg(c).alias(c) for c in cols])

@@ -19,9 +19,13 @@ def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Valid statements and quarantined lines of the extract, written once per application."""
     def build():
-        judged = judged_lines(spark, data_dir)
-        return (session.materialize(extract.valid_statements(judged), "parsed_extract"),
-                session.materialize(extract.quarantined_lines(judged), "extract_quarantine"))
+        judged = judged_lines(spark, data_dir).persist()
+        try:
+            return (session.materialize(extract.valid_statements(judged), "parsed_extract"),
+                    session.materialize(extract.quarantined_lines(judged), "extract_quarantine"))
+        finally:
+            if session.checkpoint_root(spark) is not None:
+                judged.unpersist()
     return session.memoized(spark, ("written_extract", data_dir), build)
 
 

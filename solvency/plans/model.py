@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import dates
-from ..operators import cleaning, concordance, survival
+from ..operators import concordance, survival
 from ..schema import COVARIATES
 from . import features, panel
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions import dates, labels, ratios
 from ..functions.numeric import null_if_zero
-from ..operators import cleaning
+from ..operators import cleaning, profiling
 from ..schema import IMPUTED_AMOUNTS, PANEL_COLUMNS, RATIO_COLUMNS
 from ..sources import tables
 
@@ -168,7 +168,4 @@ def negative_equity_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_means_by_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each ratio for defaulting and healthy company-years."""
-    p = ratio_panel_table(spark, data_dir)
-    return p.groupBy("is_default").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.avg(c).alias(c) for c in RATIO_COLUMNS])
+    return profiling.group_means(ratio_panel_table(spark, data_dir), "is_default", RATIO_COLUMNS)

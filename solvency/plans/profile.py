@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, profiling
-from ..schema import AMOUNT_COLUMNS, PANEL_COLUMNS, QUALITATIVE_COLUMNS, RATIO_COLUMNS, TEXT_COLUMNS
+from ..schema import AMOUNT_COLUMNS, QUALITATIVE_COLUMNS, RATIO_COLUMNS, TEXT_COLUMNS
 from ..sources import tables
 from . import panel
 
@@ -59,10 +59,9 @@ def ratio_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-years with net margin above one or below zero, by default status."""
     p = panel.ratio_panel_table(spark, data_dir)
-    return p.groupBy("is_default").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("net_margin") > 1).alias("margin_above_one"),
-        F.count_if(F.col("net_margin") < 0).alias("margin_below_zero"))
+    return profiling.threshold_counts(p, {"margin_above_one": F.col("net_margin") > 1,
+                                          "margin_below_zero": F.col("net_margin") < 0},
+                                      "is_default")
 
 
 def default_ratio_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +79,3 @@ def default_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "default_rate", F.col("defaults") / F.col("companies"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("PANEL_COLUMNS",)]

@@ -31,7 +31,8 @@ TIMESTAMP = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _field(i: int) -> Column:
-    return F.col("_fields").getItem(i)
+    """The i-th field, NULL when the line has fewer fields."""
+    return F.get(F.col("_fields"), i)
 
 
 def _amount_value(f: Column) -> Column:
@@ -44,50 +45,55 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``kind`` ('blank', 'header', 'data'), ``reason`` (NULL for a valid
     data line, else the first failing rule: 'field_count', 'missing_key',
-    'bad_key', 'bad_value') and the 27 typed statement fields.
+    'bad_key', 'bad_value') and the 27 typed statement fields.  Each field is
+    split, matched and parsed once; the checks then read the typed values.
     """
     text = F.col("line")
     no_bom = F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
-    d = lines.withColumn("_fields", F.split(text, ";", -1))
     kind = (F.when(text.rlike(r"^\s*$"), F.lit("blank"))
             .when(no_bom.startswith(HEADER_PREFIX), F.lit("header"))
             .otherwise(F.lit("data")))
+    base = [c for c in lines.columns]
+    d = lines.select(*base, kind.alias("kind"), F.split(text, ";", -1).alias("_fields"))
     idx = {c: i for i, c in enumerate(STATEMENT_COLUMNS)}
     typed: dict[str, Column] = {}
-    ok_value = F.lit(True)
     for c in STATEMENT_COLUMNS:
         f = _field(idx[c])
         t = _TYPES[c].typeName()
         if c in KEY_FIELDS or c in FLAG_FIELDS:
-            v = F.when(f.rlike(DIGITS), f.try_cast("long" if t == "long" else "int"))
-            typed[c] = v
-            if c in FLAG_FIELDS:
-                ok_value = ok_value & v.isNotNull()
+            typed[c] = F.when(f.rlike(DIGITS), f.try_cast("long" if t == "long" else "int"))
         elif c in AMOUNT_FIELDS:
-            missing = (f == "") | f.isin(MISSING_MARKERS)
-            v = _amount_value(f)
-            typed[c] = F.when(~missing, v)
-            ok_value = ok_value & (missing | v.isNotNull())
+            typed[c] = _amount_value(f)  # NULL for empty fields and missing markers
         elif c == "founded_on":
-            v = F.when(f.rlike(DATE), F.try_to_date(f, "dd/MM/yyyy"))
-            typed[c] = v
-            ok_value = ok_value & ((f == "") | v.isNotNull())
+            typed[c] = F.when(f.rlike(DATE), F.try_to_date(f, "dd/MM/yyyy"))
         elif c == "filed_at":
-            v = F.when(f.rlike(TIMESTAMP), F.try_to_timestamp(f, F.lit("dd/MM/yyyy HH:mm:ss")))
-            typed[c] = v
-            ok_value = ok_value & v.isNotNull()
+            typed[c] = F.when(f.rlike(TIMESTAMP),
+                              F.try_to_timestamp(f, F.lit("dd/MM/yyyy HH:mm:ss")))
         else:
             typed[c] = F.when(f != "", f)
+    # one projection computes every typed value once
+    d = d.select(*base, "kind", "_fields", F.size("_fields").alias("_n"),
+                 *[e.alias(f"_v_{c}") for c, e in typed.items()])
+    ok_value = F.lit(True)
+    for c in STATEMENT_COLUMNS:
+        f, v = _field(idx[c]), F.col(f"_v_{c}")
+        if c in FLAG_FIELDS or c == "filed_at":
+            ok_value = ok_value & v.isNotNull()
+        elif c in AMOUNT_FIELDS:
+            ok_value = ok_value & ((f == "") | f.isin(MISSING_MARKERS) | v.isNotNull())
+        elif c == "founded_on":
+            ok_value = ok_value & ((f == "") | v.isNotNull())
     keys_present = (_field(0) != "") & (_field(1) != "")
-    keys_ok = typed["company_id"].isNotNull() & typed["fiscal_year"].isNotNull()
-    reason = (F.when(F.size("_fields") != FIELD_COUNT, F.lit("field_count"))
+    keys_ok = F.col("_v_company_id").isNotNull() & F.col("_v_fiscal_year").isNotNull()
+    reason = (F.when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
               .when(~keys_present, F.lit("missing_key"))
               .when(~keys_ok, F.lit("bad_key"))
               .when(~ok_value, F.lit("bad_value")))
-    judged = d.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == "data", reason))
-    return judged.withColumns({c: F.when(F.col("reason").isNull() & (F.col("kind") == "data"), e)
-                               for c, e in typed.items()}).drop("_fields")
+    d = d.select(*base, "kind", *[f"_v_{c}" for c in STATEMENT_COLUMNS],
+                 F.when(F.col("kind") == "data", reason).alias("reason"))
+    good = F.col("reason").isNull() & (F.col("kind") == "data")
+    return d.select(*base, "kind", "reason",
+                    *[F.when(good, F.col(f"_v_{c}")).alias(c) for c in STATEMENT_COLUMNS])
 
 
 def valid_statements(judged: DataFrame) -> DataFrame:

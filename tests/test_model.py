@@ -178,3 +178,15 @@ def test_split_law(spark, data_root):
     assert (per.n == 1).all()
     share = per.t.mean()
     assert abs(share - 0.2) <= 3 * np.sqrt(0.16 / len(per))
+
+
+def test_estimators(spark, leukaemia):
+    from solvency.operators.estimators import CoxPH, QuantileBinner
+    m = CoxPH(["x"]).fit(leukaemia)
+    assert abs(m.fit_result.beta[0] - 1.572125) < 1e-6
+    scored = m.transform(leukaemia)
+    assert {"risk_score", "partial_hazard"} <= set(scored.columns)
+    assert m.summary().count() == 1
+    binned = QuantileBinner(["duration"], numBins=4).fit(leukaemia).transform(leukaemia)
+    counts = binned.groupBy("duration_bin").count().collect()
+    assert sum(r["count"] for r in counts) == leukaemia.count() and len(counts) >= 3

@@ -80,6 +80,7 @@ def test_approx_box_stats_consistent(spark, data_root):
 
 def test_small_statistics(spark):
     from solvency.operators import features as ops, profiling
+    # made-up values with one outlier
     df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 4, 5, 6, 7, 8, 9, 100]], "x double")
     box = profiling.box_stats(df, ["x"]).first()
     assert (box.q1, box.median, box.q3) == (3.25, 5.5, 7.75)
@@ -99,6 +100,7 @@ def test_small_statistics(spark):
 
 def test_small_woe(spark):
     from solvency.operators import features as ops
+    # made-up levels and targets
     rows = ([("A", 1)] * 3 + [("A", 0)] + [("B", 1)] + [("B", 0)] * 3 + [("C", 0)] * 2
             + [(None, 1), (None, 0)])
     df = spark.createDataFrame(rows, "level string, target int")
