@@ -27,8 +27,7 @@ def quantile_edges(df: DataFrame, cols: Sequence[str], n_bins: int = 5,
                    exact: bool = True) -> dict[str, list[float]]:
     """Kept bin edges per column: quantiles at 0, 1/n, ..., 1, near-duplicates dropped."""
     probs = [i / n_bins for i in range(n_bins + 1)]
-    qs = (quantiles.exact_quantiles(df, cols, probs) if exact
-          else quantiles.approx_quantiles(df, cols, probs))
+    qs, _ = quantiles.quantiles_and_counts(df, cols, probs, exact)
     edges: dict[str, list[float]] = {}
     for c in cols:
         cand = qs[c]

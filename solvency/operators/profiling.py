@@ -105,10 +105,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5,
     are then exact with respect to the reported quartiles.
     """
     spark = df.sparkSession
-    counts = quantiles.value_counts(df, cols)
-    probs = [0.25, 0.5, 0.75]
-    qs = (quantiles.exact_quantiles(df, cols, probs, counts) if exact
-          else quantiles.approx_quantiles(df, cols, probs))
+    qs, counts = quantiles.quantiles_and_counts(df, cols, [0.25, 0.5, 0.75], exact)
     aggs = []
     live = [c for c in cols if counts[c] > 0]
     for c in live:
@@ -136,8 +133,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5,
 def describe(df: DataFrame, cols: Sequence[str], name: str = "ratio") -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column."""
     spark = df.sparkSession
-    counts = quantiles.value_counts(df, cols)
-    qs = quantiles.exact_quantiles(df, cols, [0.25, 0.5, 0.75], counts)
+    qs, counts = quantiles.quantiles_and_counts(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for c in cols:
         x = F.when(~F.isnan(F.col(c)), F.col(c)) if _is_double(df, c) else F.col(c)

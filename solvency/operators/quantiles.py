@@ -28,6 +28,15 @@ def _is_double(df: DataFrame, c: str) -> bool:
     return df.schema[c].dataType.typeName() in ("double", "float")
 
 
+def _lit(v: float) -> str:
+    """A double as SQL text (infinities included)."""
+    if v == math.inf:
+        return "double('inf')"
+    if v == -math.inf:
+        return "double('-inf')"
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
 def value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     row = df.agg(*[F.count_if(_usable(c, _is_double(df, c))).alias(c) for c in cols]).first()
     return {c: int(row[c]) for c in cols}
@@ -36,8 +45,14 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
 def order_statistics(df: DataFrame, wanted: dict[str, set[int]],
                      counts: dict[str, int] | None = None,
                      accuracy: int = DEFAULT_ACCURACY,
-                     collect_limit: int = COLLECT_LIMIT) -> dict[tuple[str, int], float]:
-    """Exact k-th smallest usable value (0-based) of each column for each wanted k."""
+                     collect_limit: int = COLLECT_LIMIT,
+                     brackets: dict[tuple[str, int], tuple[float, float]] | None = None
+                     ) -> dict[tuple[str, int], float]:
+    """Exact k-th smallest usable value (0-based) of each column for each wanted k.
+
+    ``brackets`` may give a starting (low, high) value range per (column, k);
+    a range that misses the rank is widened automatically.
+    """
     cols = [c for c, ks in wanted.items() if ks]
     if not cols:
         return {}
@@ -50,24 +65,26 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]],
     eps = 1.0 / accuracy
     lows: dict[tuple[str, int], float | None] = {}
     highs: dict[tuple[str, int], float | None] = {}
-    # Round 1: one sketch per column brackets every wanted rank of that column.
-    aggs = []
-    probs: dict[str, list[float]] = {}
-    for c in cols:
-        n = counts[c]
-        ps = []
-        for k in sorted(wanted[c]):
-            if not 0 <= k < n:
-                raise ValueError(f"rank {k} out of range for {c} with {n} values")
-            ps += [max(0.0, k / n - 2 * eps), min(1.0, (k + 1) / n + 2 * eps)]
-        probs[c] = ps
-        x = F.when(_usable(c, doubles[c]), F.col(c))
-        aggs.append(F.percentile_approx(x, ps, accuracy).alias(f"b_{c}"))
-    row = df.agg(*aggs).first()
-    for c in cols:
-        vals = row[f"b_{c}"]
-        for i, k in enumerate(sorted(wanted[c])):
-            lows[(c, k)], highs[(c, k)] = vals[2 * i], vals[2 * i + 1]
+    if brackets is not None:
+        for key in pending:
+            lows[key], highs[key] = brackets[key]
+    else:
+        # Round 1: one sketch per column brackets every wanted rank of that column.
+        aggs = []
+        for c in cols:
+            n = counts[c]
+            ps = []
+            for k in sorted(wanted[c]):
+                if not 0 <= k < n:
+                    raise ValueError(f"rank {k} out of range for {c} with {n} values")
+                ps += [max(0.0, k / n - 2 * eps), min(1.0, (k + 1) / n + 2 * eps)]
+            x = F.when(_usable(c, doubles[c]), F.col(c))
+            aggs.append(F.percentile_approx(x, ps, accuracy).alias(f"b_{c}"))
+        row = df.agg(*aggs).first()
+        for c in cols:
+            vals = row[f"b_{c}"]
+            for i, k in enumerate(sorted(wanted[c])):
+                lows[(c, k)], highs[(c, k)] = vals[2 * i], vals[2 * i + 1]
     subset = {key: None for key in pending}  # None: the whole column
     offset = {key: 0 for key in pending}
     def _inside(c: str, k: int):
@@ -85,13 +102,13 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]],
         aggs = []
         for (c, k) in pending:
             lo, hi = lows[(c, k)], highs[(c, k)]
-            base = _usable(c, doubles[c])
+            base = f"`{c}` IS NOT NULL" + (f" AND NOT isnan(`{c}`)" if doubles[c] else "")
             if subset[(c, k)] is not None:
                 s_lo, s_hi = subset[(c, k)]
-                base = base & (F.col(c) >= F.lit(s_lo)) & (F.col(c) <= F.lit(s_hi))
-            aggs.append(F.count_if(base & (F.col(c) < F.lit(lo))).alias(f"below_{c}_{k}"))
-            aggs.append(F.count_if(base & (F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)))
-                        .alias(f"in_{c}_{k}"))
+                base += f" AND `{c}` >= {_lit(s_lo)} AND `{c}` <= {_lit(s_hi)}"
+            aggs.append(F.expr(f"count_if({base} AND `{c}` < {_lit(lo)}) AS below_{c}_{k}"))
+            aggs.append(F.expr(f"count_if({base} AND `{c}` >= {_lit(lo)} AND `{c}` <= {_lit(hi)})"
+                               f" AS in_{c}_{k}"))
         tally = df.agg(*aggs).first()
         gather, narrow, widen = [], [], []
         for (c, k) in list(pending):
@@ -145,20 +162,39 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]],
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    counts: dict[str, int] | None = None) -> dict[str, list[float | None]]:
-    """Quantiles linearly interpolated at position p*(n-1) of the ascending usable values."""
-    if counts is None:
-        counts = value_counts(df, cols)
+                    counts: dict[str, int] | None = None,
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
+    """Quantiles linearly interpolated at position p*(n-1) of the ascending usable values.
+
+    The first job counts the values and sketches a bracket around each wanted
+    quantile; the order statistics are then found inside the brackets.
+    """
+    eps = 1.0 / accuracy
+    doubles = {c: _is_double(df, c) for c in cols}
+    aggs = []
+    for c in cols:
+        x = F.when(_usable(c, doubles[c]), F.col(c))
+        ps = [v for p in probs for v in (max(0.0, p - 3 * eps), min(1.0, p + 3 * eps))]
+        aggs += [F.count(x).alias(f"n_{c}"), F.percentile_approx(x, ps, accuracy).alias(f"b_{c}")]
+    row = df.agg(*aggs).first()
+    counts = {c: int(row[f"n_{c}"]) for c in cols}
     wanted: dict[str, set[int]] = {c: set() for c in cols}
+    brackets: dict[tuple[str, int], tuple[float, float]] = {}
     for c in cols:
         n = counts[c]
         if n == 0:
             continue
-        for p in probs:
+        b = row[f"b_{c}"]
+        for i, p in enumerate(probs):
             pos = p * (n - 1)
-            wanted[c].update({math.floor(pos), math.ceil(pos)})
-    stats = order_statistics(df, wanted, counts)
-    out: dict[str, list[float | None]] = {}
+            for k in {math.floor(pos), math.ceil(pos)}:
+                wanted[c].add(k)
+                lo, hi = b[2 * i], b[2 * i + 1]
+                if (c, k) in brackets:
+                    lo, hi = min(lo, brackets[(c, k)][0]), max(hi, brackets[(c, k)][1])
+                brackets[(c, k)] = (lo, hi)
+    stats = order_statistics(df, wanted, counts, accuracy, brackets=brackets)
+    out: dict[str, list[float | None]] = {"__counts__": counts}
     for c in cols:
         n = counts[c]
         vals: list[float | None] = []
@@ -174,6 +210,14 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return out
 
 
+def quantiles_and_counts(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                         exact: bool = True) -> tuple[dict[str, list], dict[str, int]]:
+    """(quantiles per column, usable values per column), exact or from sketches."""
+    qs = exact_quantiles(df, cols, probs) if exact else approx_quantiles(df, cols, probs)
+    counts = qs.pop("__counts__")
+    return qs, counts
+
+
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                      accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
     """Sketch quantiles: data values within a rank error of n/accuracy.  p = 0 and 1 are exact."""
@@ -181,9 +225,9 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     for c in cols:
         x = F.when(_usable(c, _is_double(df, c)), F.col(c))
         aggs += [F.percentile_approx(x, list(probs), accuracy).alias(f"q_{c}"),
-                 F.min(x).alias(f"mn_{c}"), F.max(x).alias(f"mx_{c}")]
+                 F.min(x).alias(f"mn_{c}"), F.max(x).alias(f"mx_{c}"), F.count(x).alias(f"n_{c}")]
     row = df.agg(*aggs).first()
-    out = {}
+    out: dict = {"__counts__": {c: int(row[f"n_{c}"]) for c in cols}}
     for c in cols:
         qs = row[f"q_{c}"]
         if qs is None:
