@@ -40,3 +40,8 @@ def round_up_from_half(x: Column | str) -> Column:
     x = col_of(x)
     fl = F.floor(x).cast("double")
     return F.when((x >= 0) & (x - fl >= 0.5), fl + 1.0).otherwise(x)
+
+
+def parse_date(c: Column | str, fmt: str = "dd/MM/yyyy") -> Column:
+    """A date parsed strictly from text in ``fmt``; NULL for impossible dates such as 31/02."""
+    return F.try_to_date(col_of(c), fmt)
