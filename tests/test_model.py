@@ -91,14 +91,14 @@ def _brute(rows):
     return comp, conc, tie
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_concordance_equals_pair_counting(spark, seed):
+@pytest.mark.parametrize("seed,n_blocks", [(1, 4), (2, 4), (3, None)])
+def test_concordance_equals_pair_counting(spark, seed, n_blocks):
     rnd = random.Random(seed)
     # invented rows with many tied durations and scores
     rows = [(float(rnd.randint(1, 12)), rnd.randint(0, 1), float(rnd.randint(0, 6)))
             for _ in range(300)]
     df = spark.createDataFrame(rows, "d double, e int, s double")
-    got = concordance.concordance_counts(df, "d", "e", "s", n_blocks=4)
+    got = concordance.concordance_counts(df, "d", "e", "s", n_blocks=n_blocks)
     assert (got["comparable_pairs"], got["concordant_pairs"], got["tied_pairs"]) == _brute(rows)
 
 
