@@ -190,3 +190,14 @@ def test_estimators(spark, leukaemia):
     binned = QuantileBinner(["duration"], numBins=4).fit(leukaemia).transform(leukaemia)
     counts = binned.groupBy("duration_bin").count().collect()
     assert sum(r["count"] for r in counts) == leukaemia.count() and len(counts) >= 3
+
+
+def test_blocked_lifetimes_equal_broadcast(spark, leukaemia, leukaemia_fit, monkeypatch):
+    base = survival.baseline_hazard(leukaemia, leukaemia_fit)
+    scored = survival.risk_scores(leukaemia, leukaemia_fit)
+    small = survival.expected_lifetimes(scored, base).select("row_id", "expected_lifetime")
+    monkeypatch.setattr(survival, "MAX_BROADCAST_DURATIONS", 8)
+    blocked = survival.expected_lifetimes(scored, base).select("row_id", "expected_lifetime")
+    a = {r.row_id: r.expected_lifetime for r in small.collect()}
+    b = {r.row_id: r.expected_lifetime for r in blocked.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
