@@ -132,3 +132,23 @@ def running_sums(
     return out.withColumns(
         {f"{prefix}{c}": F.col(f"_run_{c}") + F.col(f"_off_{c}") for c in cols}
     ).drop("_blk", *[f"_run_{c}" for c in cols], *[f"_off_{c}" for c in cols])
+
+
+def chunked_row_number(df: DataFrame, partition_by: Sequence[str], order_col: str,
+                       chunk_rows: int = 1 << 20, out: str = "row_number") -> DataFrame:
+    """1-based position of each row within its partition, ordered by a unique long ``order_col``.
+
+    Rows are numbered inside chunks of ``order_col`` ranges (at most
+    ``chunk_rows`` rows each); chunk offsets come from running counts over the
+    chunk table, so one very large partition is numbered by many tasks.
+    """
+    original = df.columns
+    d = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk_rows)))
+    w = Window.partitionBy(*partition_by, "_chunk").orderBy(order_col)
+    d = d.withColumn("_local", F.row_number().over(w))
+    chunks = d.groupBy(*partition_by, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    wc = Window.partitionBy(*partition_by).orderBy("_chunk").rowsBetween(_UNB, -1)
+    chunks = chunks.select(*partition_by, "_chunk",
+                           F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_before"))
+    return d.join(chunks, [*partition_by, "_chunk"], "left").withColumn(
+        out, (F.col("_before") + F.col("_local")).cast("long")).select(*original, out)

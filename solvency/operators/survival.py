@@ -251,8 +251,11 @@ def prepare_frame(df: DataFrame, duration: str, event: str, covariates: Sequence
     return frame, xs, means, stats, sds
 
 
-# Distinct durations handled by one task of the Newton step.
-DURATIONS_PER_BLOCK = 100_000
+# Partial per-duration rows merged by one task of the Newton step.  Each
+# partition sends at most one row per duration, so a block receives at most
+# min(rows, partitions * durations) / n_blocks rows, however many rows share
+# one duration.
+PARTIAL_ROWS_PER_BLOCK = 2_000_000
 
 
 def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
@@ -268,7 +271,8 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
             if sd is None or sd <= 1e-12:
                 raise CoxFitError(f"covariate {c!r} is constant")
         if n_blocks is None:
-            n_blocks = math.ceil(int(stats["durations"]) / DURATIONS_PER_BLOCK)
+            partial_rows = min(n, frame.rdd.getNumPartitions() * int(stats["durations"]))
+            n_blocks = math.ceil(partial_rows / PARTIAL_ROWS_PER_BLOCK)
         boundaries = scan.block_boundaries(frame, duration, n_blocks) if n_blocks > 1 else []
         beta = np.zeros(len(covariates))
         ll, grad, info = _efron_sums(frame, duration, event, xs, beta, boundaries)
@@ -434,16 +438,16 @@ def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int = 16) -
     """Position 1..D of each event row ordered by duration, then row id.
 
     The offset of each duration comes from chunked running counts; the order
-    inside one duration is a window over that duration's events only.
+    inside one duration is a chunked row number, so no duration is ranked by
+    a single task.
     """
     per_t = events.groupBy("duration").agg(F.count(F.lit(1)).alias("_n"))
     bounds = scan.block_boundaries(per_t, "duration", n_blocks)
     offs = scan.running_sums(per_t, ["_n"], "duration", bounds, prefix="_cum") \
         .select("duration", (F.col("_cum_n") - F.col("_n")).alias("_before"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("duration").orderBy(row_id)
-    return events.join(offs, "duration").withColumn(
-        "rank", (F.col("_before") + F.row_number().over(w)).cast("double")).drop("_before")
+    numbered = scan.chunked_row_number(events, ["duration"], row_id, out="_within")
+    return numbered.join(offs, "duration").withColumn(
+        "rank", (F.col("_before") + F.col("_within")).cast("double")).drop("_before", "_within")
 
 
 def ph_tests(residuals: DataFrame, km: DataFrame, fit: CoxFit, row_id: str = "row_id") -> DataFrame:

@@ -201,3 +201,9 @@ def test_blocked_lifetimes_equal_broadcast(spark, leukaemia, leukaemia_fit, monk
     a = {r.row_id: r.expected_lifetime for r in small.collect()}
     b = {r.row_id: r.expected_lifetime for r in blocked.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_fit_with_several_duration_blocks(leukaemia):
+    fit = survival.fit_cox(leukaemia, "duration", "event", ["x"], n_blocks=4)
+    assert abs(fit.beta[0] - 1.572125) < 1e-6 and abs(fit.se[0] - 0.412397) < 1e-6
+    assert abs(fit.loglik + 85.008425) < 1e-6

@@ -57,3 +57,15 @@ def test_carry_fill_matches_pandas_and_ignores_partitioning(spark):
             .toPandas().set_index("row_id")["v"].sort_index()
         assert np.allclose(fwd.fillna(-1).to_numpy(),
                            ref.set_index("row_id")["f"].sort_index().fillna(-1).to_numpy())
+
+
+def test_chunked_row_number(spark):
+    rnd = random.Random(4)
+    # made-up partitions of very different sizes
+    rows = [(i, rnd.choice([0, 0, 0, 1, 2])) for i in rnd.sample(range(10_000), 600)]
+    df = spark.createDataFrame(rows, "id long, g int")
+    got = scan.chunked_row_number(df, ["g"], "id", chunk_rows=97).toPandas()
+    ref = pd.DataFrame(rows, columns=["id", "g"]).sort_values(["g", "id"])
+    ref["row_number"] = ref.groupby("g").cumcount() + 1
+    m = got.merge(ref, on=["id", "g"])
+    assert len(m) == len(rows) and (m.row_number_x == m.row_number_y).all()
