@@ -83,8 +83,18 @@ def ship_package(spark: SparkSession) -> None:
             return
         pkg_dir = os.path.dirname(os.path.abspath(__file__))
         base = os.path.dirname(pkg_dir)
-        fd, path = tempfile.mkstemp(prefix="solvency-", suffix=".zip")
-        with os.fdopen(fd, "wb") as fh, zipfile.ZipFile(fh, "w", zipfile.ZIP_DEFLATED) as zf:
+        root = checkpoint_root(spark)
+        local_root = root[len("file:"):] if root and root.startswith("file:") else root
+        if local_root and local_root.startswith("/"):
+            # the shared checkpoint folder, when it is a file system path
+            folder = f"{local_root.rstrip('/')}/solvency/{app}"
+            os.makedirs(folder, exist_ok=True)
+            path = f"{folder}/solvency-package.zip"
+            fh_ctx = open(path, "wb")
+        else:
+            fd, path = tempfile.mkstemp(prefix="solvency-", suffix=".zip")
+            fh_ctx = os.fdopen(fd, "wb")
+        with fh_ctx as fh, zipfile.ZipFile(fh, "w", zipfile.ZIP_DEFLATED) as zf:
             for root, _dirs, files in os.walk(pkg_dir):
                 for name in files:
                     if name.endswith(".py") or name.endswith(".sql"):

@@ -69,3 +69,17 @@ def test_chunked_row_number(spark):
     ref["row_number"] = ref.groupby("g").cumcount() + 1
     m = got.merge(ref, on=["id", "g"])
     assert len(m) == len(rows) and (m.row_number_x == m.row_number_y).all()
+
+
+def test_asof_values_match_brute_force(spark):
+    from solvency.operators import survival
+    rnd = random.Random(11)
+    # made-up step function and query points, some equal to table keys
+    table = [(float(k), float(rnd.randint(0, 100))) for k in sorted(rnd.sample(range(200), 40))]
+    queries = [(float(rnd.randint(-5, 210)),) for _ in range(120)] + [(table[3][0],)]
+    t = spark.createDataFrame(table, "duration double, h double")
+    q = spark.createDataFrame(queries, "t double")
+    got = {r.t: r.h for r in survival.asof_values(q, "t", t, "duration", "h", n_blocks=5).collect()}
+    for (x,) in queries:
+        below = [h for k, h in table if k <= x]
+        assert got[x] == (below[-1] if below else None)
