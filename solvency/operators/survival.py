@@ -318,7 +318,8 @@ def summary_frame(spark, fit: CoxFit) -> DataFrame:
 
 
 def baseline_hazard(df: DataFrame, fit: CoxFit, duration: str = "duration",
-                    event: str = "event", n_blocks: int = 16) -> DataFrame:
+                    event: str = "event", n_blocks: int = 16,
+                    boundaries: Sequence[float] | None = None) -> DataFrame:
     """Breslow baseline hazard, cumulative hazard and survival at every distinct duration.
 
     The baseline is that of a subject at the covariate means of the fit.
@@ -327,7 +328,8 @@ def baseline_hazard(df: DataFrame, fit: CoxFit, duration: str = "duration",
     per_t = df.groupBy(F.col(duration).cast("double").alias("duration")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(event).cast("long")).alias("events"),
         F.sum(w).alias("w"))
-    bounds = scan.block_boundaries(per_t, "duration", n_blocks)
+    bounds = boundaries if boundaries is not None else scan.block_boundaries(
+        per_t, "duration", n_blocks)
     risk = scan.running_sums(per_t, ["n", "w"], "duration", bounds, descending=True,
                              prefix="risk_")
     hz = risk.withColumn("baseline_hazard", F.col("events") / F.col("risk_w"))
@@ -346,11 +348,13 @@ def risk_scores(df: DataFrame, fit: CoxFit) -> DataFrame:
 
 
 def kaplan_meier(df: DataFrame, duration: str = "duration", event: str = "event",
-                 by: Sequence[str] = (), n_blocks: int = 16) -> DataFrame:
+                 by: Sequence[str] = (), n_blocks: int = 16,
+                 boundaries: Sequence[float] | None = None) -> DataFrame:
     """Product-limit survival per distinct duration (within each ``by`` group)."""
     per_t = df.groupBy(*by, F.col(duration).cast("double").alias("duration")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(event).cast("long")).alias("events"))
-    bounds = scan.block_boundaries(per_t, "duration", n_blocks)
+    bounds = boundaries if boundaries is not None else scan.block_boundaries(
+        per_t, "duration", n_blocks)
     risk = scan.running_sums(per_t, ["n"], "duration", bounds, descending=True,
                              partition_by=by, prefix="risk_")
     factor = 1.0 - F.col("events") / F.col("risk_n")
@@ -386,7 +390,8 @@ def asof_values(queries: DataFrame, key: str, table: DataFrame, table_key: str,
 
 def schoenfeld_residuals(df: DataFrame, fit: CoxFit, row_id: str = "row_id",
                          duration: str = "duration", event: str = "event",
-                         n_blocks: int = 16) -> DataFrame:
+                         n_blocks: int = 16,
+                         boundaries: Sequence[float] | None = None) -> DataFrame:
     """Efron-weighted Schoenfeld residuals, raw and scaled, per event row and covariate."""
     k = len(fit.covariates)
     xs = [f"_x{i}" for i in range(k)]
@@ -403,7 +408,8 @@ def schoenfeld_residuals(df: DataFrame, fit: CoxFit, row_id: str = "row_id",
         F.sum("_w").alias("s0"), F.sum(ev).alias("d"), F.sum(ev * F.col("_w")).alias("e0"),
         *[F.sum(F.col("_w") * F.col(x)).alias(f"s1_{i}") for i, x in enumerate(xs)],
         *[F.sum(ev * F.col("_w") * F.col(x)).alias(f"e1_{i}") for i, x in enumerate(xs)])
-    bounds = scan.block_boundaries(per_t, "duration", n_blocks)
+    bounds = boundaries if boundaries is not None else scan.block_boundaries(
+        per_t, "duration", n_blocks)
     risk = scan.running_sums(per_t, ["s0"] + [f"s1_{i}" for i in range(k)], "duration", bounds,
                              descending=True, prefix="r_")
     terms = risk.where(F.col("d") > 0).withColumn(
@@ -434,7 +440,8 @@ def schoenfeld_residuals(df: DataFrame, fit: CoxFit, row_id: str = "row_id",
         .select(row_id, "duration", "r.covariate", "r.residual", "r.scaled_residual")
 
 
-def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int = 16) -> DataFrame:
+def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int = 16,
+                boundaries: Sequence[float] | None = None) -> DataFrame:
     """Position 1..D of each event row ordered by duration, then row id.
 
     The offset of each duration comes from chunked running counts; the order
@@ -442,7 +449,8 @@ def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int = 16) -
     a single task.
     """
     per_t = events.groupBy("duration").agg(F.count(F.lit(1)).alias("_n"))
-    bounds = scan.block_boundaries(per_t, "duration", n_blocks)
+    bounds = boundaries if boundaries is not None else scan.block_boundaries(
+        per_t, "duration", n_blocks)
     offs = scan.running_sums(per_t, ["_n"], "duration", bounds, prefix="_cum") \
         .select("duration", (F.col("_cum_n") - F.col("_n")).alias("_before"))
     numbered = scan.chunked_row_number(events, ["duration"], row_id, out="_within")
@@ -450,11 +458,12 @@ def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int = 16) -
         "rank", (F.col("_before") + F.col("_within")).cast("double")).drop("_before", "_within")
 
 
-def ph_tests(residuals: DataFrame, km: DataFrame, fit: CoxFit, row_id: str = "row_id") -> DataFrame:
+def ph_tests(residuals: DataFrame, km: DataFrame, fit: CoxFit, row_id: str = "row_id",
+             boundaries: Sequence[float] | None = None) -> DataFrame:
     """Grambsch-Therneau test per covariate under the log, km and rank time transforms."""
     spark = residuals.sparkSession
     ev = residuals.select(row_id, "duration").distinct()
-    ev = event_ranks(ev, row_id)
+    ev = event_ranks(ev, row_id, boundaries=boundaries)
     ev = ev.join(km.select("duration", F.col("survival").alias("_km")), "duration", "left") \
         .withColumns({"g_log": F.log("duration"), "g_km": 1.0 - F.col("_km"), "g_rank": F.col("rank")})
     joined = residuals.join(ev.select(row_id, "g_log", "g_km", "g_rank"), row_id)

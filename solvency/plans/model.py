@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import dates
-from ..operators import concordance, survival
+from ..operators import concordance, scan, survival
 from ..schema import COVARIATES
 from . import features, panel
 
@@ -75,6 +75,12 @@ def company_records(df: DataFrame) -> DataFrame:
         *[f"r.{c}" for c in COVARIATES])
 
 
+def duration_bounds(spark: SparkSession, data_dir: str) -> list[float]:
+    """Cut points of the model frame's durations, shared by every ordered scan over them."""
+    return session.memoized(spark, ("duration_bounds", data_dir), lambda: scan.block_boundaries(
+        model_frame(spark, data_dir), "duration", 16))
+
+
 def full_fit(spark: SparkSession, data_dir: str) -> survival.CoxFit:
     return session.memoized(spark, ("fit", data_dir), lambda: survival.fit_cox(
         model_frame(spark, data_dir), "duration", "event", COVARIATES))
@@ -95,7 +101,8 @@ def train_fit(spark: SparkSession, data_dir: str) -> survival.CoxFit:
 
 def full_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
-        b = survival.baseline_hazard(model_frame(spark, data_dir), full_fit(spark, data_dir))
+        b = survival.baseline_hazard(model_frame(spark, data_dir), full_fit(spark, data_dir),
+                                     boundaries=duration_bounds(spark, data_dir))
         return session.materialize(b, "baseline_hazard")
     return session.memoized(spark, ("baseline", data_dir), build)
 
@@ -186,27 +193,30 @@ def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schoenfeld_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and scaled Schoenfeld residuals of every event and covariate."""
-    return survival.schoenfeld_residuals(model_frame(spark, data_dir), full_fit(spark, data_dir))
+    return survival.schoenfeld_residuals(model_frame(spark, data_dir), full_fit(spark, data_dir),
+                                         boundaries=duration_bounds(spark, data_dir))
 
 
 def kaplan_meier_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-limit survival of the model frame."""
-    return survival.kaplan_meier(model_frame(spark, data_dir))
+    return survival.kaplan_meier(model_frame(spark, data_dir),
+                                 boundaries=duration_bounds(spark, data_dir))
 
 
 def kaplan_meier_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-limit survival of the model frame within each sector text."""
     sectors = panel.cleaned_panel(spark, data_dir).select("row_id", "sector")
     mf = model_frame(spark, data_dir).join(sectors, "row_id")
-    return survival.kaplan_meier(mf, by=["sector"])
+    return survival.kaplan_meier(mf, by=["sector"], boundaries=duration_bounds(spark, data_dir))
 
 
 def proportional_hazard_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grambsch-Therneau test per covariate under log, km and rank time transforms."""
     fit = full_fit(spark, data_dir)
-    res = survival.schoenfeld_residuals(model_frame(spark, data_dir), fit)
+    bounds = duration_bounds(spark, data_dir)
+    res = survival.schoenfeld_residuals(model_frame(spark, data_dir), fit, boundaries=bounds)
     km = kaplan_meier_curve(spark, data_dir)
-    return survival.ph_tests(res, km, fit)
+    return survival.ph_tests(res, km, fit, boundaries=bounds)
 
 
 def cox_assumption_check(spark: SparkSession, data_dir: str) -> DataFrame:
