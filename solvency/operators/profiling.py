@@ -71,7 +71,10 @@ def quality_report(df: DataFrame) -> DataFrame:
                     .alias(f"nan_count__{c}"))
         aggs.append((F.count_if(col == 0) if _is_numeric(df, c) else F.lit(0).cast("long"))
                     .alias(f"zero_count__{c}"))
-    row = df.agg(*aggs).crossJoin(distinct_counts(df, df.columns))
+    distinct = distinct_counts(df, df.columns).first()  # one row of per-column counts
+    row = df.agg(*aggs).withColumns(
+        {f"distinct_values__{c}": F.lit(int(distinct[f"distinct_values__{c}"])).cast("long")
+         for c in df.columns})
     stats = ["null_count", "nan_count", "zero_count", "distinct_values"]
     out = _long_format(row.withColumns({f"row_count__{c}": F.col("rows") for c in df.columns}),
                        df.columns, ["row_count", *stats])
