@@ -207,3 +207,15 @@ def test_fit_with_several_duration_blocks(leukaemia):
     fit = survival.fit_cox(leukaemia, "duration", "event", ["x"], n_blocks=4)
     assert abs(fit.beta[0] - 1.572125) < 1e-6 and abs(fit.se[0] - 0.412397) < 1e-6
     assert abs(fit.loglik + 85.008425) < 1e-6
+
+
+def test_fit_rejects_degenerate_inputs(spark):
+    # made-up frames: no events, a constant covariate, two identical covariates
+    base = [(float(t), t % 2, float(t % 3), float(t % 3)) for t in range(1, 30)]
+    df = spark.createDataFrame(base, "duration double, event int, x double, z double")
+    with pytest.raises(survival.CoxFitError):
+        survival.fit_cox(df.withColumn("event", F.lit(0)), "duration", "event", ["x"])
+    with pytest.raises(survival.CoxFitError):
+        survival.fit_cox(df.withColumn("x", F.lit(1.0)), "duration", "event", ["x"])
+    with pytest.raises(survival.CoxFitError):
+        survival.fit_cox(df, "duration", "event", ["x", "z"])
