@@ -74,3 +74,22 @@ def test_fill_is_idempotent(spark, data_root):
     once = panel.impute_amounts(spark, d)
     twice = cleaning.fill_from_history(once, ["equity", "total_assets", "current_liabilities"])
     assert once.exceptAll(twice).count() == 0
+
+
+def test_small_flags_and_histories(spark):
+    # Hand-made panel: four companies, repeated company-years, zeros for unknown equity.
+    from solvency.operators import cleaning
+    rows = [(1, 1, 2018, 0, 0.0), (2, 1, 2019, 1, 50.0), (3, 1, 2020, 0, 0.0),
+            (4, 1, 2021, 0, 70.0), (5, 2, 2019, 0, 0.0), (6, 2, 2020, 0, None),
+            (7, 3, 2020, 1, -20.0), (8, 3, 2020, 0, 0.0), (9, 4, 2021, 1, 10.0)]
+    df = spark.createDataFrame(
+        rows, "row_id long, company_id long, fiscal_year int, is_default int, equity double")
+    flags = {r.row_id: r.default_flag for r in cleaning.align_default_to_last_year(df).collect()}
+    assert flags == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 0, 7: 0, 8: 1, 9: 1}
+    last = cleaning.last_row_per_key(df, ["company_id", "fiscal_year"], ["row_id"])
+    assert sorted(r.row_id for r in last.collect()) == [1, 2, 3, 4, 5, 6, 8, 9]
+    zero = cleaning.entities_where(df, F.coalesce(F.col("equity") == 0, F.lit(False)))
+    assert sorted(r.row_id for r in zero.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+    hist = cleaning.flagged_history(df, F.col("is_default") == 1, {"flag_row_id": "row_id"},
+                                    ["row_id", "company_id"])
+    assert hist.count() == 7
