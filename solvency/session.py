@@ -1,30 +1,50 @@
 """Session-level helpers: where intermediate tables go and how they persist.
 
 Long pipelines cut their lineage by writing intermediate tables under the
-shared folder named by ``spark.checkpoint.dir`` (set by the cluster).  When no
-such folder is configured the table is persisted in executor memory and disk
-instead, which still survives the loss of an executor by recomputation.
+shared folder named by ``spark.checkpoint.dir`` (set by the cluster), so they survive the loss of
+executors.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import threading
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
+# application id -> folder for intermediate tables where none is configured.
+_own_roots: dict[str, str] = {}
 # (application id, cache key) -> materialised DataFrame or fitted object.
 _memo: dict[tuple[str, tuple], object] = {}
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder for intermediate tables, or None when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    return root or None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    It is the folder named by ``spark.checkpoint.dir``.  Where that is unset, a
+    local session gets a temporary folder of its own and a cluster uses its
+    warehouse, which all machines share.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    app = spark.sparkContext.applicationId
+    with _lock:
+        if app not in _own_roots:
+            if re.match(r"local(\[|$)", spark.sparkContext.master):
+                _own_roots[app] = tempfile.mkdtemp(prefix="solvency-")
+            else:
+                _own_roots[app] = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return _own_roots[app]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that no other table uses."""
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/solvency/{app}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -34,14 +54,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     stages, iterative fits and retries after executor loss start from the
     written table instead of recomputing the whole pipeline.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    app = spark.sparkContext.applicationId
-    path = f"{root.rstrip('/')}/solvency/{app}/{name}-{uuid.uuid4().hex[:12]}"
+    path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def memoized(spark: SparkSession, key: tuple, build):
@@ -73,19 +88,18 @@ def ship_package(spark: SparkSession) -> None:
     application; the package is zipped and distributed with ``addPyFile``.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
+    root = checkpoint_root(spark)
     with _lock:
         if app in _shipped:
             return
         pkg_dir = os.path.dirname(os.path.abspath(__file__))
         base = os.path.dirname(pkg_dir)
-        root = checkpoint_root(spark)
-        local_root = root[len("file:"):] if root and root.startswith("file:") else root
-        if local_root and local_root.startswith("/"):
+        local_root = root.removeprefix("file:")
+        if local_root.startswith("/"):
             # the shared checkpoint folder, when it is a file system path
             folder = f"{local_root.rstrip('/')}/solvency/{app}"
             os.makedirs(folder, exist_ok=True)
@@ -119,3 +133,11 @@ def rows_frame(spark: SparkSession, rows, ddl: str) -> DataFrame:
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
                           for v, f in zip(r, schema.fields)]) for r in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def rows_table(spark: SparkSession, columns: dict, ddl: str) -> DataFrame:
+    """A DataFrame of driver-side columns, sent as one Arrow table; meant for bounded results."""
+    import pyarrow as pa
+
+    return spark.createDataFrame(pa.table({k: list(v) for k, v in columns.items()})).to(
+        spark.createDataFrame([], ddl).schema)
