@@ -27,6 +27,8 @@ from solvency.llm.text_blocks import mix64
 BLOCK_ROWS = 512
 #: A pair whose signature falls this many standard errors short of the threshold is not compared.
 MARGIN = 3.7
+#: Signatures by which members of a bucket are compared before their full sets are.
+SKETCHES = 4
 
 
 def _signatures(percent: int, width: int):
@@ -41,7 +43,6 @@ def _signatures(percent: int, width: int):
                 sums = np.concatenate([[0], np.cumsum(hashes, dtype=np.uint64)]).astype(np.uint64)
                 mixed = np.concatenate([[0], np.cumsum(mix64(hashes + np.uint64(1)), dtype=np.uint64)]
                                        ).astype(np.uint64)
-                sketch = mix64(table).astype(np.uint16)
                 bands = keys.shape[1]
                 yield pa.record_batch({
                     "id": batch["id"][row:row + len(n)],
@@ -49,8 +50,7 @@ def _signatures(percent: int, width: int):
                     "set_a": pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)),
                     "set_b": pa.array((mixed[offsets[1:]] - mixed[offsets[:-1]]).view(np.int64)),
                     "keys": pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(n) + 1) * bands, pa.int32()), pa.array(keys.ravel())),
-                    "sketch": pa.array([s.tobytes() for s in sketch], pa.binary())})
+                        pa.array(np.arange(len(n) + 1) * bands, pa.int32()), pa.array(keys.ravel()))})
 
     return run
 
@@ -59,8 +59,12 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, offsets in shingle_sets(batch["text"], width):
+                sketch = np.concatenate([
+                    mix64(superminhash.signatures(mix64(hashes + np.uint64(k)), offsets)).astype(np.uint16)
+                    for k in range(SKETCHES)], axis=1)
                 yield pa.record_batch({
                     "id": batch["id"][row:row + len(offsets) - 1],
+                    "sketch": pa.array([s.tobytes() for s in sketch], pa.binary()),
                     "hashes": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                        pa.array(hashes.view(np.int64)))})
 
@@ -90,7 +94,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 def _similar_pairs(percent: int):
     """Pairs of a block whose signatures look similar and that are in different groups so far."""
     share = percent / 100
-    least = share - MARGIN * math.sqrt(share * (1 - share) / superminhash.SLOTS)
+    least = share - MARGIN * math.sqrt(share * (1 - share) / (SKETCHES * superminhash.SLOTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, ["key", "low", "high"]):
@@ -144,7 +148,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> D
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text"))
     signed = session.materialize(texts.mapInArrow(
         _signatures(percent, width), "id long, n_shingles long, set_a long, set_b long, "
-        "keys array<long>, sketch binary"), "signatures")
+        "keys array<long>"), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = session.materialize(
         signed.where("n_shingles > 0 and id is not null").groupBy(same_set)
@@ -157,7 +161,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> D
     members = session.materialize(entries.join(shared, "key"), "bucket_members")
     sets = session.materialize(
         texts.join(members.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-        .mapInArrow(_sets(width), "id long, hashes array<long>"), "shingle_sets")
+        .mapInArrow(_sets(width), "id long, sketch binary, hashes array<long>"), "shingle_sets")
 
     to_leader = members.where("id != leader").select(F.col("leader").alias("a"),
                                                      F.col("id").alias("b")).distinct()
@@ -173,7 +177,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> D
               .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
               .select("key", "id", "component", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"))
-              .join(firsts.select("id", "n_shingles", "sketch"), "id")
+              .join(sets.select("id", F.size("hashes").cast("long").alias("n_shingles"), "sketch"), "id")
               .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
     rest = blocks.mapInArrow(_similar_pairs(percent), "a long, b long").distinct()
     links = _verified(rest, sets, percent)
