@@ -24,7 +24,7 @@ from solvency.llm.run_length_index import RunLengthIndex
 from solvency.llm.text_blocks import PrefixHash, blocks, mix64
 
 WIDTH = 200
-GRAM = 32
+GRAM = 64
 #: Different segments of one anchor that may share an index.
 GROUP_SEGMENTS = 2000
 INDEX_BYTES = 1 << 20

@@ -35,7 +35,7 @@ class RunLengthIndex:
 
     def _sorted_suffixes(self, depth: int) -> np.ndarray:
         """Text positions in the order of what follows them, by doubling the compared length."""
-        order = np.argsort(self._words, kind="stable")
+        order = np.argsort(self._words)
         keys, compared = self._words, _STEP
         while True:
             ranked = keys[order]
@@ -46,7 +46,7 @@ class RunLengthIndex:
             later = np.zeros(self.size, np.int64)
             later[:-compared] = rank[compared:] + 1
             keys = rank * (self.size + 1) + later
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             compared *= 2
 
     def _common_length(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
