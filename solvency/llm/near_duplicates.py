@@ -103,6 +103,7 @@ def _similar_pairs(percent: int):
                                               "n_shingles"))
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16
                                    ).reshape(len(table), -1)
+            bands = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
             for step in range(1, len(table)):
                 same = (key[step:] == key[:-step]) & (low[step:] == low[:-step]) \
                     & (high[step:] == high[:-step])
@@ -113,6 +114,9 @@ def _similar_pairs(percent: int):
                     & ((low[step:] == high[step:]) | (block[step:] != block[:-step]))
                     & (100 * np.minimum(n[step:], n[:-step])
                        >= percent * np.maximum(n[step:], n[:-step])))
+                # A pair is looked at in the first bucket that it shares only.
+                shared = bands[a] == bands[a + step]
+                a = a[bands[a, shared.argmax(axis=1)] == key[a]] if len(a) else a
                 a = a[(sketch[a] == sketch[a + step]).mean(axis=1) >= least] if len(a) else a
                 if len(a):
                     x, y = ids[a], ids[a + step]
@@ -178,6 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> D
               .select("key", "id", "component", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"))
               .join(sets.select("id", F.size("hashes").cast("long").alias("n_shingles"), "sketch"), "id")
+              .join(firsts.select("id", "keys"), "id")
               .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
     rest = blocks.mapInArrow(_similar_pairs(percent), "a long, b long").distinct()
     links = _verified(rest, sets, percent)
