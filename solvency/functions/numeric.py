@@ -23,13 +23,14 @@ def null_if_zero(c: Column | str) -> Column:
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """num / den, NULL when an operand is NULL or NaN or the divisor is zero.
+    """num / den, NULL when an operand is NULL or NaN, the divisor is zero or the result overflows.
 
     The result is never infinite or NaN, and never raises under ANSI mode.
     """
     n, d = col_of(num), col_of(den)
     ok = ~F.isnan(n) & ~F.isnan(d) & (d != F.lit(0.0))
-    return F.when(ok, F.try_divide(n, d))
+    ratio = F.when(ok, F.try_divide(n, d))
+    return F.when(F.abs(ratio) < F.lit(float("inf")), ratio)
 
 
 def zero_normalized(c: Column | str) -> Column:

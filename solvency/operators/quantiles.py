@@ -1,10 +1,10 @@
 """Exact and approximate quantiles that never gather a whole column in one task.
 
 Exact quantiles are found as order statistics in rounds: an approximate
-quantile sketch brackets each wanted rank, the values inside the bracket are
-counted, and once a bracket holds at most ``collect_limit`` values they are
-gathered and the exact value is read off.  A bracket that is still too wide is
-narrowed again on the rows inside it.  Every round is one aggregation job.
+quantile sketch brackets each wanted rank and the values below, at the ends of
+and inside the bracket are counted.  A rank among the values at an end is that
+value, however often it repeats.  Once at most ``collect_limit`` values are left
+inside, one aggregation picks the wanted one; else the bracket is narrowed again.
 """
 
 from __future__ import annotations
@@ -56,108 +56,57 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]],
     cols = [c for c, ks in wanted.items() if ks]
     if not cols:
         return {}
-    doubles = {c: _is_double(df, c) for c in cols}
     if counts is None:
         counts = value_counts(df, cols)
-    # Rank brackets: each (col, k) is searched on a subset with an offset.
-    pending = {(c, k): (k, None, None) for c in cols for k in wanted[c]}
-    result: dict[tuple[str, int], float] = {}
+    pending = {(c, k) for c in cols for k in wanted[c]}
+    for c, k in pending:
+        if not 0 <= k < counts[c]:
+            raise ValueError(f"rank {k} out of range for {c} with {counts[c]} values")
+    bounds = dict(brackets) if brackets is not None else dict.fromkeys(pending, (-math.inf, math.inf))
     eps = 1.0 / accuracy
-    lows: dict[tuple[str, int], float | None] = {}
-    highs: dict[tuple[str, int], float | None] = {}
-    if brackets is not None:
-        for key in pending:
-            lows[key], highs[key] = brackets[key]
-    else:
-        # Round 1: one sketch per column brackets every wanted rank of that column.
-        aggs = []
-        for c in cols:
-            n = counts[c]
-            ps = []
-            for k in sorted(wanted[c]):
-                if not 0 <= k < n:
-                    raise ValueError(f"rank {k} out of range for {c} with {n} values")
-                ps += [max(0.0, k / n - 2 * eps), min(1.0, (k + 1) / n + 2 * eps)]
-            x = F.when(_usable(c, doubles[c]), F.col(c))
-            aggs.append(F.percentile_approx(x, ps, accuracy).alias(f"b_{c}"))
-        row = df.agg(*aggs).first()
-        for c in cols:
-            vals = row[f"b_{c}"]
-            for i, k in enumerate(sorted(wanted[c])):
-                lows[(c, k)], highs[(c, k)] = vals[2 * i], vals[2 * i + 1]
-    subset = {key: None for key in pending}  # None: the whole column
-    offset = {key: 0 for key in pending}
-    def _inside(c: str, k: int):
-        cond = (_usable(c, doubles[c]) & (F.col(c) >= F.lit(lows[(c, k)]))
-                & (F.col(c) <= F.lit(highs[(c, k)])))
-        if subset[(c, k)] is not None:
-            s_lo, s_hi = subset[(c, k)]
-            cond = cond & (F.col(c) >= F.lit(s_lo)) & (F.col(c) <= F.lit(s_hi))
-        return cond
-
-    for _ in range(64):
-        if not pending:
-            break
-        # Count values below and inside each bracket.
+    result: dict[tuple[str, int], float] = {}
+    while pending:
+        # The bracket is open: values equal to its ends are counted on their own.
+        order = sorted(pending)
+        usable = {c: f"`{c}` IS NOT NULL" + (f" AND NOT isnan(`{c}`)" if _is_double(df, c) else "")
+                  for c in cols}
+        inside = {}
         aggs = []
-        for (c, k) in pending:
-            lo, hi = lows[(c, k)], highs[(c, k)]
-            base = f"`{c}` IS NOT NULL" + (f" AND NOT isnan(`{c}`)" if doubles[c] else "")
-            if subset[(c, k)] is not None:
-                s_lo, s_hi = subset[(c, k)]
-                base += f" AND `{c}` >= {_lit(s_lo)} AND `{c}` <= {_lit(s_hi)}"
-            aggs.append(F.expr(f"count_if({base} AND `{c}` < {_lit(lo)}) AS below_{c}_{k}"))
-            aggs.append(F.expr(f"count_if({base} AND `{c}` >= {_lit(lo)} AND `{c}` <= {_lit(hi)})"
-                               f" AS in_{c}_{k}"))
+        for i, (c, k) in enumerate(order):
+            lo, hi = map(_lit, bounds[c, k])
+            inside[c, k] = f"{usable[c]} AND `{c}` > {lo} AND `{c}` < {hi}"
+            for name, test in (("below", f"`{c}` < {lo}"), ("low", f"`{c}` = {lo}"),
+                               ("high", f"`{c}` = {hi} AND {lo} < {hi}")):
+                aggs.append(F.expr(f"count_if({usable[c]} AND {test})").alias(f"{name}{i}"))
+            aggs.append(F.expr(f"count_if({inside[c, k]})").alias(f"inside{i}"))
         tally = df.agg(*aggs).first()
-        gather, narrow, widen = [], [], []
-        for (c, k) in list(pending):
-            below, inside = tally[f"below_{c}_{k}"], tally[f"in_{c}_{k}"]
-            r = k - offset[(c, k)]
-            if not below <= r < below + inside:
-                widen.append((c, k))
-            elif lows[(c, k)] == highs[(c, k)]:
-                result[(c, k)] = float(lows[(c, k)])
-                del pending[(c, k)]
-            elif inside <= collect_limit:
-                gather.append((c, k, below))
+        aggs = []
+        for i, (c, k) in enumerate(order):
+            lo, hi = bounds[c, k]
+            rank = k - tally[f"below{i}"]
+            if rank < 0 or rank >= sum(tally[f"{x}{i}"] for x in ("low", "inside", "high")):
+                bounds[c, k] = (-math.inf, math.inf)  # a sketch can miss; search all values
+                continue
+            rank -= tally[f"low{i}"]
+            n = tally[f"inside{i}"]
+            if rank < 0 or rank >= n:
+                result[c, k] = float(lo if rank < 0 else hi)
+                pending.discard((c, k))
+                continue
+            x = F.when(F.expr(inside[c, k]), F.col(c))
+            if n <= collect_limit:
+                aggs.append(F.sort_array(F.collect_list(x))[rank].alias(f"value{i}"))
             else:
-                narrow.append((c, k, below))
-        if gather:
-            aggs = []
-            for c, k, _ in gather:
-                inside = _inside(c, k)
-                aggs.append(F.sort_array(F.collect_list(F.when(inside, F.col(c))))
-                            .alias(f"v_{c}_{k}"))
-            row = df.agg(*aggs).first()
-            for c, k, below in gather:
-                vals = row[f"v_{c}_{k}"]
-                result[(c, k)] = float(vals[k - offset[(c, k)] - below])
-                del pending[(c, k)]
-        for c, k in widen:
-            # The sketch missed (it is only probabilistic for merged buffers): search the
-            # current subset without bounds.
-            lows[(c, k)], highs[(c, k)] = -math.inf, math.inf
-        if narrow:
-            aggs = []
-            for c, k, below in narrow:
-                inside = _inside(c, k)
-                m = tally[f"in_{c}_{k}"]
-                r = k - offset[(c, k)] - below
-                p_lo = max(0.0, r / m - 2 * eps)
-                p_hi = min(1.0, (r + 1) / m + 2 * eps)
-                aggs.append(F.percentile_approx(F.when(inside, F.col(c)), [p_lo, p_hi], accuracy)
-                            .alias(f"b_{c}_{k}"))
-            row2 = df.agg(*aggs).first()
-            for c, k, below in narrow:
-                lo, hi = lows[(c, k)], highs[(c, k)]
-                if subset[(c, k)] is not None:
-                    lo, hi = max(lo, subset[(c, k)][0]), min(hi, subset[(c, k)][1])
-                subset[(c, k)] = (lo, hi)
-                offset[(c, k)] += below
-                lows[(c, k)], highs[(c, k)] = row2[f"b_{c}_{k}"]
-    if pending:
-        raise RuntimeError(f"quantile search did not converge for {sorted(pending)}")
+                aggs.append(F.percentile_approx(
+                    x, [max(0.0, rank / n - 2 * eps), min(1.0, (rank + 1) / n + 2 * eps)],
+                    accuracy).alias(f"bounds{i}"))
+        found = df.agg(*aggs).first().asDict() if aggs else {}
+        for i, key in enumerate(order):
+            if f"value{i}" in found:
+                result[key] = float(found[f"value{i}"])
+                pending.discard(key)
+            elif f"bounds{i}" in found:
+                bounds[key] = tuple(map(float, found[f"bounds{i}"]))
     return result
 
 

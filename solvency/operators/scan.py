@@ -10,6 +10,7 @@ the rows of each chunk.  Only the chunk table is ordered per entity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,12 +73,15 @@ def carry_fill(
     return joined.withColumns(filled).select(*original)
 
 
-def block_boundaries(df: DataFrame, col: str, n_blocks: int = 32,
+def block_boundaries(df: DataFrame, col: str, n_blocks: int | None = None,
                      rel_error: float = 1e-3) -> list[float]:
     """Up to ``n_blocks - 1`` increasing cut points splitting ``col`` into similar-sized blocks.
 
-    Only the cut points (a bounded list) reach the driver.
+    Without ``n_blocks`` there is one block per shuffle partition.  Only the cut
+    points (a bounded list) reach the driver.
     """
+    if n_blocks is None:
+        n_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n_blocks <= 1:
         return []
     probs = [i / n_blocks for i in range(1, n_blocks)]
@@ -94,11 +98,20 @@ def block_of(col: str | Column, boundaries: Sequence[float]) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if not boundaries:
         return F.lit(0)
-    expr = None
-    for b in boundaries:
-        term = F.when(c >= F.lit(float(b)), 1).otherwise(0)
-        expr = term if expr is None else expr + term
-    return expr
+    # Two short searches, first among every ``step``-th cut point and then among those after it.
+    step = math.isqrt(len(boundaries)) or 1
+
+    def reached(cuts: Column) -> Column:
+        return F.size(F.filter(cuts, lambda b: b <= c))
+
+    if len(boundaries) <= 16:
+        return reached(_doubles(boundaries))
+    before = reached(_doubles(boundaries[step - 1::step])) * step
+    return before + reached(F.slice(_doubles(boundaries), before + 1, F.lit(step)))
+
+
+def _doubles(values: Sequence[float]) -> Column:
+    return F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")")
 
 
 def running_sums(

@@ -293,7 +293,8 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
             while True:
                 cand = beta + scale * step
                 ll_c, grad_c, info_c = _efron_sums(frame, duration, event, xs, cand, boundaries)
-                if np.isfinite(ll_c) and ll_c >= ll - 1e-12:
+                # rounding noise grows with the likelihood
+                if np.isfinite(ll_c) and ll_c >= ll - 1e-12 * max(1.0, abs(ll)):
                     break
                 scale /= 2.0
                 if scale < 1e-8:
@@ -318,7 +319,7 @@ def summary_frame(spark, fit: CoxFit) -> DataFrame:
 
 
 def baseline_hazard(df: DataFrame, fit: CoxFit, duration: str = "duration",
-                    event: str = "event", n_blocks: int = 16,
+                    event: str = "event", n_blocks: int | None = None,
                     boundaries: Sequence[float] | None = None) -> DataFrame:
     """Breslow baseline hazard, cumulative hazard and survival at every distinct duration.
 
@@ -348,7 +349,7 @@ def risk_scores(df: DataFrame, fit: CoxFit) -> DataFrame:
 
 
 def kaplan_meier(df: DataFrame, duration: str = "duration", event: str = "event",
-                 by: Sequence[str] = (), n_blocks: int = 16,
+                 by: Sequence[str] = (), n_blocks: int | None = None,
                  boundaries: Sequence[float] | None = None) -> DataFrame:
     """Product-limit survival per distinct duration (within each ``by`` group)."""
     per_t = df.groupBy(*by, F.col(duration).cast("double").alias("duration")).agg(
@@ -371,7 +372,7 @@ def kaplan_meier(df: DataFrame, duration: str = "duration", event: str = "event"
 
 
 def asof_values(queries: DataFrame, key: str, table: DataFrame, table_key: str, value: str,
-                n_blocks: int = 16) -> DataFrame:
+                n_blocks: int | None = None) -> DataFrame:
     """For each distinct ``key`` of ``queries``: ``value`` at the largest ``table_key`` <= it.
 
     Both are reduced to distinct keys, unioned and scanned in key order with
@@ -390,7 +391,7 @@ def asof_values(queries: DataFrame, key: str, table: DataFrame, table_key: str,
 
 def schoenfeld_residuals(df: DataFrame, fit: CoxFit, row_id: str = "row_id",
                          duration: str = "duration", event: str = "event",
-                         n_blocks: int = 16,
+                         n_blocks: int | None = None,
                          boundaries: Sequence[float] | None = None) -> DataFrame:
     """Efron-weighted Schoenfeld residuals, raw and scaled, per event row and covariate."""
     k = len(fit.covariates)
@@ -440,7 +441,7 @@ def schoenfeld_residuals(df: DataFrame, fit: CoxFit, row_id: str = "row_id",
         .select(row_id, "duration", "r.covariate", "r.residual", "r.scaled_residual")
 
 
-def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int = 16,
+def event_ranks(events: DataFrame, row_id: str = "row_id", n_blocks: int | None = None,
                 boundaries: Sequence[float] | None = None) -> DataFrame:
     """Position 1..D of each event row ordered by duration, then row id.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session
@@ -253,6 +253,23 @@ def default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(s_now > 0, 1.0 - s_later / s_now).alias("default_probability"))
 
 
+#: Lower boundaries of rating grades 2 to 7, as one-year default probabilities.
+GRADE_BOUNDARIES = (0.0003, 0.001, 0.003, 0.01, 0.03, 0.1)
+
+
+def rating_grade(probability: Column) -> Column:
+    """Grade 1 (safest) to 7; a probability on a boundary takes the riskier grade, null stays null."""
+    return F.when(probability.isNotNull(), scan.block_of(probability, GRADE_BOUNDARIES) + 1)
+
+
+def rating_grade_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating grade of each company-year, from its default probability within one year."""
+    frame = survival_frame(spark, data_dir).select("row_id", "company_id", "fiscal_year")
+    within_a_year = default_probability(spark, data_dir).where("horizon_years = 1").drop("horizon_years")
+    return frame.join(within_a_year, "row_id", "left").withColumn(
+        "grade", rating_grade(F.col("default_probability")))
+
+
 def rating_request_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating request answered with the company's default probability over its horizon."""
     from ..sources import tables

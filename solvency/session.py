@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 _lock = threading.Lock()
 # application id -> folder for intermediate tables where none is configured.
 _own_roots: dict[str, str] = {}
+# (application id, table name) -> path of the table written last.
+_written: dict[tuple[str, str], str] = {}
 # (application id, cache key) -> materialised DataFrame or fitted object.
 _memo: dict[tuple[str, tuple], object] = {}
 
@@ -47,6 +49,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/solvency/{app}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_path(spark: SparkSession, name: str) -> str:
+    """Where this application last wrote the table ``name``, such as ``ratio_panel``."""
+    return _written[spark.sparkContext.applicationId, name]
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
@@ -56,13 +63,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    with _lock:
+        _written[df.sparkSession.sparkContext.applicationId, name] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def table_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of change of every file under a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def memoized(spark: SparkSession, key: tuple, build):
-    """Return the value cached for ``key`` in this application, building it once."""
+    """Return the value cached for ``key`` in this application, building it once.
+
+    ``key`` starts with a name and the folder of the input tables; a change of the
+    files in that folder makes the value be built anew.
+    """
     app = spark.sparkContext.applicationId
-    k = (app, key)
+    k = (app, key, table_state(spark, key[1]))
     with _lock:
         if k in _memo:
             return _memo[k]

@@ -68,7 +68,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
             typed[c] = F.when(f.rlike(DATE), F.try_to_date(f, "dd/MM/yyyy"))
         elif c == "filed_at":
             typed[c] = F.when(f.rlike(TIMESTAMP),
-                              F.try_to_timestamp(f, F.lit("dd/MM/yyyy HH:mm:ss")))
+                              F.try_to_timestamp(F.concat(f, F.lit(" +00:00")),
+                                                 F.lit("dd/MM/yyyy HH:mm:ss XXX")))
         else:
             typed[c] = F.when(f != "", f)
     # one projection computes every typed value once
