@@ -91,7 +91,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.select(F.col("doc_id").cast("double").alias("id")).approxQuantile(
         "id", [i / parts for i in range(1, parts)], 0.2 / parts)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     ranged = (Bucketizer(splits=splits, inputCol="id", outputCol="range")
               .transform(docs.withColumn("id", F.col("doc_id").cast("double"))).drop("id"))
     # One row per range.

@@ -26,6 +26,8 @@ from solvency import session
 SAMPLE_ROWS = 3000
 LEXICON_TERMS = 5000
 LEAST_LOG_ODDS = 2.5
+#: Log-likelihood ratio (G test) from which a term is no chance find among very many words.
+LEAST_EVIDENCE = 14
 THRESHOLD = 0.7
 STEMS = (4, 5, 6)
 NEAR_WORDS = 5
@@ -172,11 +174,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         return ToxicityModel({})
     odds = (F.log((F.col("in_toxic") + 0.5) / (size[1] + 1))
             - F.log((F.col("in_other") + 0.5) / (size[0] + 1)))
+    total = F.col("in_toxic") + F.col("in_other")
+
+    def surplus(count: str, texts: int) -> Column:
+        expected = total * texts / (size[0] + size[1])
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+
     terms = (sample.select("text", "toxic").mapInArrow(_term_counts, "term string, toxic int, n long")
              .groupBy("term").agg(F.sum(F.col("n") * F.col("toxic")).alias("in_toxic"),
                                   F.sum(F.col("n") * (1 - F.col("toxic"))).alias("in_other"))
-             .where(F.col("in_toxic") >= max(3, size[1] / 100)).withColumn("weight", odds)
-             .where(F.col("weight") >= LEAST_LOG_ODDS)
+             .withColumn("weight", odds).where(F.col("weight") >= LEAST_LOG_ODDS)
+             .where(F.col("in_toxic") >= size[1] / 100)
+             .where(2 * (surplus("in_toxic", size[1]) + surplus("in_other", size[0])) >= LEAST_EVIDENCE)
              .orderBy(F.desc("weight"), "term").limit(LEXICON_TERMS))
     lexicon = {r.term: r.weight for r in terms.collect()}
     features = _feature_rows(sample, lexicon).join(F.broadcast(chosen), "doc_id")
