@@ -97,6 +97,10 @@ def _reduce_by_key(keys: np.ndarray, values: np.ndarray):
     return ks[starts], np.add.reduceat(vs, starts, axis=0) if len(ks) else vs
 
 
+# Rows of partial sums that a task gathers before it merges those of equal duration.
+MERGED_ROWS = 50_000
+
+
 def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray,
                   boundaries: Sequence[float]):
     """mapInPandas function: per-duration sums of w, w*x, w*x*x' (all rows and events)."""
@@ -108,7 +112,7 @@ def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray
 
     def run(batches):
         import pandas as pd
-        keys, vals = [], []
+        keys, vals, merged = [], [], 0
         for pdf in batches:
             if not len(pdf):
                 continue
@@ -123,6 +127,9 @@ def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray
             kk, vv = _reduce_by_key(t, V)
             keys.append(kk)
             vals.append(vv)
+            if sum(map(len, keys)) > 2 * merged + MERGED_ROWS:
+                kk, vv = _reduce_by_key(np.concatenate(keys), np.vstack(vals))
+                keys, vals, merged = [kk], [vv], len(kk)
         if not keys:
             return
         kk, vv = _reduce_by_key(np.concatenate(keys), np.vstack(vals))
@@ -147,6 +154,31 @@ def _block_totals(k: int):
     return run
 
 
+# Efron terms formed at once, however many events share a duration.
+TERMS_PER_SLICE = 1 << 18
+
+
+def _tie_sums(risk: np.ndarray, tied: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """Per duration, the sums of log(phi), 1/phi, f/phi, 1/phi^2, f/phi^2 and f^2/phi^2.
+
+    The sums run over the duration's Efron terms: f is 0, 1/d, ... (d-1)/d for d
+    events, and phi the risk set's weight less the share f of the events' own.
+    """
+    out = np.zeros((len(events), 6))
+    before = np.cumsum(events) - events
+    total = int(events.sum())
+    for at in range(0, total, TERMS_PER_SLICE):
+        term = np.arange(at, min(at + TERMS_PER_SLICE, total))
+        row = np.searchsorted(before, term, side="right") - 1
+        f = (term - before[row]) / events[row]
+        phi = risk[row] - f * tied[row]
+        terms = np.column_stack([np.log(phi), 1 / phi, f / phi, phi ** -2.0, f / phi ** 2,
+                                 (f / phi) ** 2])
+        first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+        out[row[first]] += np.add.reduceat(terms, first, axis=0)
+    return out
+
+
 def _efron_block(k: int, offsets: dict):
     """applyInPandas function: Efron log-likelihood, gradient and information of one block.
 
@@ -176,18 +208,15 @@ def _efron_block(k: int, offsets: dict):
             E1 = Vh[:, [pos[f"e1_{i}"] for i in range(k)]]
             E2 = Vh[:, [pos[f"e2_{i}_{j}"] for i, j in pairs]]
             X1 = Vh[:, [pos[f"x1_{i}"] for i in range(k)]]
-            idx = np.repeat(np.arange(len(d_e)), d_e)
-            starts = np.cumsum(d_e) - d_e
-            ell = np.arange(len(idx)) - starts[idx]
-            f = ell / d_e[idx]
-            phi = R[idx, 0] - f * e0[idx]
-            m = (R[idx, 1:1 + k] - f[:, None] * E1[idx]) / phi[:, None]
-            s2 = (R[idx, 1 + k:] - f[:, None] * E2[idx]) / phi[:, None]
-            ll = float(Vh[:, pos["ev_eta"]].sum() - np.log(phi).sum())
-            g = X1.sum(axis=0) - m.sum(axis=0)
+            log_phi, a0, a1, b0, b1, b2 = _tie_sums(R[:, 0], e0, d_e).T
+            R1, R2 = R[:, 1:1 + k], R[:, 1 + k:]
+            ll = float(Vh[:, pos["ev_eta"]].sum() - log_phi.sum())
+            g = X1.sum(axis=0) - (a0 @ R1 - a1 @ E1)
             ii = [i for i, _ in pairs]
             jj = [j for _, j in pairs]
-            h = s2.sum(axis=0) - (m[:, ii] * m[:, jj]).sum(axis=0)
+            h = (a0 @ R2 - a1 @ E2) - (
+                b0 @ (R1[:, ii] * R1[:, jj]) + b2 @ (E1[:, ii] * E1[:, jj])
+                - b1 @ (R1[:, ii] * E1[:, jj] + E1[:, ii] * R1[:, jj]))
         return pd.DataFrame({"ll": [ll], "g": [list(map(float, g))], "h": [list(map(float, h))]})
     return run
 
@@ -413,14 +442,16 @@ def schoenfeld_residuals(df: DataFrame, fit: CoxFit, row_id: str = "row_id",
         per_t, "duration", n_blocks)
     risk = scan.running_sums(per_t, ["s0"] + [f"s1_{i}" for i in range(k)], "duration", bounds,
                              descending=True, prefix="r_")
-    terms = risk.where(F.col("d") > 0).withColumn(
-        "_l", F.explode(F.sequence(F.lit(0), F.col("d").cast("int") - 1)))
-    f = F.col("_l") / F.col("d")
-    phi = F.col("r_s0") - f * F.col("e0")
-    weights = terms.groupBy("duration").agg(
-        F.first("d").alias("d"), *[F.first(f"r_s1_{i}").alias(f"r_s1_{i}") for i in range(k)],
-        *[F.first(f"e1_{i}").alias(f"e1_{i}") for i in range(k)],
-        F.sum(1.0 / phi).alias("a0"), F.sum(f / phi).alias("a1"))
+
+    def over_ties(term):
+        """Sum of ``term(f, phi)`` over the Efron terms of a duration."""
+        def add(total, i):
+            f = i / F.col("d")
+            return total + term(f, F.col("r_s0") - f * F.col("e0"))
+        return F.aggregate(F.sequence(F.lit(0), F.col("d").cast("int") - 1), F.lit(0.0), add)
+
+    weights = risk.where(F.col("d") > 0).withColumns(
+        {"a0": over_ties(lambda f, phi: 1.0 / phi), "a1": over_ties(lambda f, phi: f / phi)})
     mean_m = {i: (F.col("a0") * F.col(f"r_s1_{i}") - F.col("a1") * F.col(f"e1_{i}")) / F.col("d")
               for i in range(k)}
     ev_rows = frame.where(F.col("event") == 1).join(
@@ -593,6 +624,29 @@ def expected_lifetimes(scored: DataFrame, baseline: DataFrame) -> DataFrame:
     return scored.join(lifetimes, "partial_hazard", "left")
 
 
+def default_probabilities(scored: DataFrame, baseline: DataFrame,
+                          horizons: Sequence[int]) -> DataFrame:
+    """Each row of ``scored`` once per horizon, with the probability of an event within it.
+
+    The probability is conditional on survival to the row's ``duration`` and null
+    where that survival is 0.  Every duration of ``scored`` must be in
+    ``baseline``: the look-up times come from there, so a row is joined once.
+    """
+    ahead = baseline.select("duration", F.explode(F.array(*[F.lit(int(h)) for h in horizons]))
+                            .alias("horizon_years")).withColumn(
+        "_t", F.col("duration") + F.col("horizon_years"))
+    hazards = asof_values(ahead, "_t", baseline, "duration", "cumulative_hazard")
+    curves = ahead.join(hazards, "_t").groupBy("duration").agg(
+        F.collect_list(F.struct("horizon_years", F.col("cumulative_hazard").alias("_later")))
+        .alias("_ahead")).join(
+        baseline.select("duration", F.col("cumulative_hazard").alias("_now")), "duration")
+    s_now = F.exp(-F.col("_now") * F.col("partial_hazard"))
+    s_later = F.exp(-F.col("_later") * F.col("partial_hazard"))
+    return scored.join(curves, "duration").select(*scored.columns, "_now", F.inline("_ahead")).select(
+        *scored.columns, "horizon_years",
+        F.when(s_now > 0, 1.0 - s_later / s_now).alias("default_probability"))
+
+
 def cumulative_hazard_at(baseline: DataFrame, ages: Sequence[float]) -> dict[float, float]:
     """H0 at each age: the cumulative hazard at the largest duration <= age, else 0."""
     row = baseline.agg(*[F.max_by("cumulative_hazard", F.when(F.col("duration") <= F.lit(float(a)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,22 +25,20 @@ TOP_K = 20
 
 # --- model frame ----------------------------------------------------------
 
-def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_rows(spark: SparkSession, data_dir: str, as_of: dt.date = panel.AGE_AS_OF) -> DataFrame:
+    """Company-years with a positive age at ``as_of``, an event flag and all nine covariates."""
     rp = panel.ratio_panel_table(spark, data_dir)
     coded = features.with_label_codes(spark, data_dir, features.with_bin_codes(spark, data_dir, rp))
-    duration = dates.round_up_from_half(dates.age_years("founded_on", panel.AGE_AS_OF))
-    return coded.select("row_id", "company_id", "fiscal_year", duration.alias("duration"),
+    duration = dates.round_up_from_half(dates.age_years("founded_on", as_of))
+    rows = coded.select("row_id", "company_id", "fiscal_year", duration.alias("duration"),
                         F.col("is_default").alias("event"), *COVARIATES)
+    return rows.where("duration > 0").dropna(subset=["event", *COVARIATES])
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete company-years with duration, event and the nine coded covariates (written once)."""
     def build():
-        rows = _model_rows(spark, data_dir)
-        complete = F.col("duration") > 0
-        for c in ["duration", "event", *COVARIATES]:
-            complete = complete & F.col(c).isNotNull()
-        kept = session.materialize(rows.where(complete), "model_frame")
+        kept = session.materialize(complete_rows(spark, data_dir), "model_frame")
         total = panel.ratio_panel_table(spark, data_dir).count()
         dropped = total - kept.count()
         log.info("model frame: %d incomplete rows dropped of %d", dropped, total)
@@ -236,21 +235,9 @@ def _survival_lookup(baseline: DataFrame, times: DataFrame, key: str) -> DataFra
 
 def default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of default within 1, 3 and 5 years given the company's current age."""
-    base = full_baseline(spark, data_dir)
     s = scored_rows(spark, data_dir).select("row_id", "duration", "partial_hazard")
-    rows = s.select("row_id", "duration", "partial_hazard",
-                    F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon_years"))
-    times = rows.select((F.col("duration") + F.col("horizon_years")).alias("t")).unionByName(
-        rows.select(F.col("duration").alias("t")))
-    H = _survival_lookup(base, times, "t")
-    now = H.select(F.col("t").alias("duration"), F.col("cumulative_hazard").alias("_h_now"))
-    later = H.select(F.col("t").alias("_t_later"), F.col("cumulative_hazard").alias("_h_later"))
-    j = rows.withColumn("_t_later", F.col("duration") + F.col("horizon_years")) \
-        .join(now, "duration", "left").join(later, "_t_later", "left")
-    s_now = F.exp(-F.col("_h_now") * F.col("partial_hazard"))
-    s_later = F.exp(-F.col("_h_later") * F.col("partial_hazard"))
-    return j.select("row_id", F.col("horizon_years").cast("int"),
-                    F.when(s_now > 0, 1.0 - s_later / s_now).alias("default_probability"))
+    return survival.default_probabilities(s, full_baseline(spark, data_dir), HORIZONS).select(
+        "row_id", "horizon_years", "default_probability")
 
 
 #: Lower boundaries of rating grades 2 to 7, as one-year default probabilities.
