@@ -12,7 +12,10 @@ from collections.abc import Callable, Iterator
 
 #: White space as the tokenizers' patterns see it (Unicode White_Space).
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUNS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+#: ASCII signs that end a word; an apostrophe may belong to it.
+SIGNS = r"!-&(-/:-@\[-`{-~"
+_RUNS = re.compile(f" ?[A-Za-z]++(?=[{SPACES}{SIGNS}])| ?[^{SPACES}]+"
+                   f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 _CUT = re.compile(f"(?<=[^{SPACES}]) (?=[^{SPACES}])")
 PART_CHARS = 1 << 18
 GROUP_CHARS = 1 << 20

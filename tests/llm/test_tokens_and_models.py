@@ -16,7 +16,7 @@ from solvency.llm import byte_pair, fixity, language_id, packing, token_files, t
 from solvency.llm.queries import BYTE_LEVEL, WORD_LEVEL, tokenizer_definition
 
 ODD = [None, "", " ", "  a  b ", "\n\n x\n", "it's they'RE", "Été É ΣΑΣ İ", "a<|endoftext|>  b",
-       "x" * 700, "ab " * 900, "1234 ²½ 中文 😀!?", "\x1c\x85 　tail\t"]
+       "x" * 700, "ab " * 900, "1234 ²½ 中文 😀!?", "\x1c\x85 　tail\t", "end. (so) it's, x_y e.g.\u0301 aİ%b, café!\"?"]
 
 
 @pytest.fixture(scope="module")
