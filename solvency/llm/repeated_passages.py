@@ -137,6 +137,19 @@ def _single_windows(width: int):
     return run
 
 
+def join_common(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``table``, whose column ``copies`` says how many rows have its ``keys``.
+
+    Keys with more than one partition's share of the rows are fewer than there are
+    partitions, so they are broadcast and their rows stay where they are.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = F.col("copies") > max(rows.count() // partitions, 1)
+    few = F.broadcast(table.where(common).drop("copies"))
+    return rows.join(few, keys).unionByName(
+        rows.join(few.select(keys), keys, "left_anti").join(table.where(~common).drop("copies"), keys))
+
+
 def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     """Byte ranges (id, text_key, start, end) covered by strings that also start elsewhere.
 
@@ -147,17 +160,18 @@ def repeated_ranges(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     anchored = session.materialize(texts.mapInArrow(
         _anchored(width), "id long, text_key long, start long, windows long, anchor long, "
         "segment long"), "segments")
-    shared = (anchored.groupBy("anchor")
-              .agg(F.count("*").alias("n"), (F.min("segment") < F.max("segment")).alias("varied"))
-              .where("n > 1").drop("n"))
-    shared = session.materialize(anchored.join(shared, "anchor"), "shared_segments")
+    anchors = session.materialize(
+        anchored.groupBy("anchor")
+        .agg(F.count("*").alias("copies"), (F.min("segment") < F.max("segment")).alias("varied"))
+        .where("copies > 1"), "shared_anchors")
+    shared = session.materialize(join_common(anchored, anchors, ["anchor"]), "shared_segments")
     kinds = session.materialize(
         shared.where("varied").groupBy("anchor", "segment")
         .agg(F.count("*").alias("copies"),
              *[F.first(c).alias(c) for c in (*KEY, "start", "windows")]), "segment_kinds")
     copied = (shared.where("not varied").select(*KEY, "start", "windows").union(
-        shared.where("varied")
-        .join(kinds.where("copies > 1").select("anchor", "segment"), ["anchor", "segment"])
+        join_common(shared.where("varied"),
+                    kinds.where("copies > 1").select("anchor", "segment", "copies"), ["anchor", "segment"])
         .select(*KEY, "start", "windows")))
     copied = copied.select(*KEY, "start", (F.col("start") + F.col("windows") + width - 1).alias("end"))
 

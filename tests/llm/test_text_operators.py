@@ -81,6 +81,14 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, group_segments):
     assert sum(r.n_removed for r in got.values()) > 1000
 
 
+def test_common_keys_join_like_others(spark):
+    rows = spark.range(1000).select(F.expr("if(id % 3 = 0, -1, id % 200)").alias("k"), "id")
+    table = rows.groupBy("k").agg(F.count("*").alias("copies"), F.max("id").alias("last"))
+    got = repeated_passages.join_common(rows, table, ["k"])
+    want = rows.join(table.drop("copies"), "k")
+    assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
+
+
 def test_matching_statistics_equal_brute_force():
     rnd = random.Random(1)
     strings = [bytes(rnd.choice(b"ab\0") for _ in range(rnd.randint(1, 40))) for _ in range(12)]
