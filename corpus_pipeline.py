@@ -18,27 +18,40 @@ from solvency.llm.queries import WORD_LEVEL, tokenizer_definition
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected; rows without doc_id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that a model fitted on ``labels`` calls toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, model.score(docs).where("predicted = 1"))
+    return model.score(docs, carried=tuple(docs.columns)).where("predicted = 0").select("carried.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without letters or without a recognisable language."""
-    found = language_id.fit_language_model(docs).predict(docs)
-    return _without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN)
-                                      | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    found = language_id.fit_language_model(docs).predict(docs, carried=tuple(docs.columns))
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN)
+                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("carried.*")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """The documents without repeated rows, and with a ``row`` id that no two of them share.
+
+    It is the doc_id where only one row has it, else a hash of doc_id and text.
+    Rows are equal if doc_id and text are.
+    """
+    shared = session.materialize(docs.where("doc_id is not null").groupBy("doc_id").count()
+                                 .where("count > 1").select("doc_id"), "shared_ids")
+    unclear = session.materialize(
+        docs.join(shared, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+        .dropDuplicates(["doc_id", "text"]).withColumn("row", F.xxhash64("doc_id", "text")), "unclear_ids")
+    return (docs.where("doc_id is not null").join(shared, "doc_id", "left_anti")
+            .withColumn("row", F.col("doc_id").cast("long")).unionByName(unclear))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates, and one of equal rows."""
+    rows = _identified(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    rejected = found.where("not kept").select(F.col("doc_id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -68,15 +68,18 @@ class LanguageModel:
     def probabilities(self, texts: list[str]) -> np.ndarray:
         return softmax(self.logits(texts) / self.temperature)
 
-    def predict(self, docs: DataFrame) -> DataFrame:
+    def predict(self, docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of each row, from its whole text.
 
         A null text, or one without letters, is ``und`` with score 0, as is
-        every text if the model has seen no language.
+        every text if the model has seen no language.  The columns named in
+        ``carried`` come along as one struct of that name.
         """
         session.ship_package(docs.sparkSession)
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _predicted(self), "doc_id long, lang_pred string, score double")
+        rows = docs.select(F.col("doc_id").cast("long"), "text", session.carried_columns(carried))
+        schema = rows.select("doc_id", "carried").schema.add("lang_pred", "string").add("score", "double")
+        found = rows.mapInArrow(_predicted(self), schema)
+        return found if carried else found.drop("carried")
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -105,7 +108,8 @@ def _predicted(model: LanguageModel):
                     for r, b in zip(rows, best):
                         languages[r] = model.languages[b]
                     rows, texts, size = [], [], 0
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(languages),
+            yield pa.record_batch({"doc_id": batch["doc_id"], "carried": batch["carried"],
+                                   "lang_pred": pa.array(languages, pa.string()),
                                    "score": pa.array(scores)})
 
     return run

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from solvency import session
 
@@ -104,7 +105,7 @@ def _featured(lexicon: dict[str, float]):
         weights = _Weights(lexicon)
         for batch in batches:
             features = [text_features(t.as_py() or "", weights) for t in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"],
+            yield pa.record_batch({"doc_id": batch["doc_id"], "carried": batch["carried"],
                                    "features": pa.array(features, pa.list_(pa.float64()))})
 
     return run
@@ -116,16 +117,18 @@ class ToxicityModel:
     def __init__(self, lexicon: dict[str, float], trees=None, calibration=None):
         self.lexicon, self._trees, self._calibration = lexicon, trees, calibration
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
         """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on) per row.
 
         Only ``text`` takes part.  Null and empty texts are scored as texts
         without words.  A model fitted without examples of both classes gives 0.
+        The columns named in ``carried`` come along as one struct of that name.
         """
         session.ship_package(docs.sparkSession)
-        rows = docs.select(F.col("doc_id").cast("long"), "text")
+        rows = docs.select(F.col("doc_id").cast("long"), "text", session.carried_columns(carried))
+        kept = ["doc_id", "carried"] if carried else ["doc_id"]
         if self._trees is None:
-            return rows.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+            return rows.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
         scored = self._raw(_feature_rows(rows, self.lexicon))
         if self._calibration is None:
             score = F.col("raw")
@@ -133,7 +136,7 @@ class ToxicityModel:
             scored = self._calibration.transform(scored)
             # A trace of the uncalibrated score keeps the order within calibrated steps.
             score = 0.99 * F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")) + 0.01 * F.col("raw")
-        return scored.select("doc_id", score.alias("score")).withColumn(
+        return scored.select(*kept, score.alias("score")).withColumn(
             "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
     def _raw(self, features: DataFrame) -> DataFrame:
@@ -143,8 +146,8 @@ class ToxicityModel:
 
 
 def _feature_rows(rows: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    return rows.select("doc_id", "text").mapInArrow(
-        _featured(lexicon), "doc_id long, features array<double>").withColumn(
+    schema = rows.select("doc_id", "carried").schema.add("features", ArrayType(DoubleType()))
+    return rows.select("doc_id", "text", "carried").mapInArrow(_featured(lexicon), schema).withColumn(
         "features", array_to_vector("features"))
 
 
@@ -188,7 +191,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
              .where(2 * (surplus("in_toxic", size[1]) + surplus("in_other", size[0])) >= LEAST_EVIDENCE)
              .orderBy(F.desc("weight"), "term").limit(LEXICON_TERMS))
     lexicon = {r.term: r.weight for r in terms.collect()}
-    features = _feature_rows(sample, lexicon).join(F.broadcast(chosen), "doc_id")
+    features = (_feature_rows(sample.withColumn("carried", session.carried_columns(())), lexicon)
+                .drop("carried").join(F.broadcast(chosen), "doc_id"))
     features = session.materialize(features, "toxicity_features").coalesce(1)  # a bounded sample
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=10, stepSize=0.3, seed=7).fit(

@@ -12,7 +12,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _lock = threading.Lock()
 # application id -> folder for intermediate tables where none is configured.
@@ -68,6 +68,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carried_columns(names: tuple[str, ...]) -> Column:
+    """These columns as one struct named ``carried``, which cannot clash with an operator's own columns."""
+    from pyspark.sql import functions as F
+
+    return (F.struct(*names) if names else F.struct(F.lit(None).cast("string").alias("none"))).alias("carried")
+
+
 def table_state(spark: SparkSession, data_dir: str) -> tuple:
     """Name, size and time of change of every file under a folder."""
     path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
