@@ -25,8 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without letters or without a recognisable language."""
-    found = language_id.fit_language_model(docs).predict(docs, carried=tuple(docs.columns))
+    """Leave out documents without letters or without a recognisable language.
+
+    Where no row names its language, none can be recognised, and all texts with letters stay.
+    """
+    model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = model.predict(docs, carried=tuple(docs.columns))
     return found.where((F.col("lang_pred") != language_id.UNKNOWN)
                        & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("carried.*")
 

@@ -66,3 +66,9 @@ def test_rows_without_letters_go_whatever_their_id(spark):
     docs = _frame(spark, rows + [(None, "12 !", "en"), (None, rows[3][1], None), (3, "", None)])
     found = _pairs(corpus_pipeline.drop_unknown_language(spark, docs, ""))
     assert found == Counter([(i, t) for i, t, _ in rows] + [(None, rows[3][1])])
+
+
+def test_texts_with_letters_stay_where_no_language_is_named(spark):
+    docs = _frame(spark, [(1, _text(1), None), (None, "où", None), (2, "12 !", None), (3, None, None)])
+    found = _pairs(corpus_pipeline.drop_unknown_language(spark, docs, ""))
+    assert found == Counter([(1, _text(1)), (None, "où")])
