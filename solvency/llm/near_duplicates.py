@@ -26,7 +26,7 @@ from solvency.llm.text_blocks import mix64
 
 BLOCK_ROWS = 512
 #: A pair whose signature falls this many standard errors short of the threshold is not compared.
-MARGIN = 3.7
+MARGIN = 5
 #: Signatures by which members of a bucket are compared before their full sets are.
 SKETCHES = 4
 

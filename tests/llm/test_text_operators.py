@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from solvency.llm import repeated_passages, similar_vectors, text_fingerprints
+from solvency.llm import near_duplicates as near_duplicates_module
+from solvency.llm import repeated_passages, similar_vectors, superminhash, text_fingerprints
 from solvency.llm.components import connected_components
 from solvency.llm.near_duplicates import near_duplicates
 from solvency.llm.run_length_index import RunLengthIndex
@@ -115,6 +116,20 @@ def test_signatures_estimate_similarity():
     assert abs((a == b).mean() - 0.9) < 0.09
 
 
+@pytest.mark.parametrize("errors, compared", [(4.5, 1), (5.5, 0)])
+def test_sketches_drop_only_pairs_far_from_the_threshold(errors, compared):
+    import pyarrow as pa
+
+    slots = near_duplicates_module.SKETCHES * superminhash.SLOTS
+    a = np.zeros(slots, np.uint16)
+    b = (np.arange(slots) >= slots * (0.85 - errors * (0.85 * 0.15 / slots) ** 0.5)).astype(np.uint16)
+    batch = pa.record_batch({
+        "key": [7, 7], "low": [0, 0], "high": [0, 0], "block": [0, 0], "id": [1, 2], "component": [1, 2],
+        "n_shingles": [100, 100], "sketch": [a.tobytes(), b.tobytes()], "keys": [[7], [7]]})
+    pairs = near_duplicates_module._similar_pairs(85)(iter([batch]))
+    assert sum(p.num_rows for p in pairs) == compared
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 400), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(9)).collect()
