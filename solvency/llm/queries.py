@@ -81,9 +81,12 @@ def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"),
-                                  tokenizer_definition(WORD_LEVEL), end_id=1, with_ids=False)
+    """Where each piece of every document lies in training sequences of 2048 tokens.
+
+    Only tokens are limited, so that short documents fill their sequences too.
+    """
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_definition(WORD_LEVEL),
+                                  end_id=1, limits=packing.Limits(tokens=2048, segments=2048), with_ids=False)
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

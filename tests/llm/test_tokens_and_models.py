@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from solvency import session
 from solvency.llm import byte_pair, fixity, language_id, packing, token_files, toxicity
-from solvency.llm.queries import BYTE_LEVEL, WORD_LEVEL, tokenizer_definition
+from solvency.llm.queries import BYTE_LEVEL, WORD_LEVEL, document_packing, tokenizer_definition
 
 ODD = [None, "", " ", "  a  b ", "\n\n x\n", "it's they'RE", "Été É ΣΑΣ İ", "a<|endoftext|>  b",
        "x" * 700, "ab " * 900, "1234 ²½ 中文 😀!?", "\x1c\x85 　tail\t", "end. (so) it's, x_y e.g.\u0301 aİ%b, café!\"?"]
@@ -74,6 +74,13 @@ def test_packing_keeps_every_token_within_limits(docs, limits):
         assert sum(max(0, start + n - max(start, 5)) for _, n, start in members) <= limits.loss_tokens
 
 
+def test_short_documents_fill_their_sequences(spark, tmp_path):
+    spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text")).coalesce(
+        1).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_packing(spark, str(tmp_path)).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert sorted(r.n for r in rows)[1:] == [2048] * (len(rows) - 1) and len(rows) > 2
+
+
 def test_languages_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.col("doc_id") % 4 == 0
