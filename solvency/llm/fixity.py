@@ -8,7 +8,9 @@ a differing one are compared further down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvency import session
@@ -59,7 +61,7 @@ def record_leaves(records: DataFrame) -> DataFrame:
 
 def tree_levels(leaves: DataFrame) -> list[DataFrame]:
     """The trees' levels from the leaves up to one root per archive."""
-    level = session.materialize(leaves.select(*_NODE, "first_byte", "end_byte", "digest"), "leaves")
+    level = session.materialize(leaves.select(*_NODE, "first_byte", "end_byte", "digest", "page_id"), "leaves")
     levels = [level]
     width = (level.agg(F.max("node")).first()[0] or 0) + 1
     while width > 1:
@@ -76,9 +78,10 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas, given the leaves of both.
 
     Returns ``archive``, ``node`` (place in the archive), the byte range in the
-    original and ``fault``: ``changed``, ``missing`` (not in the replica) or
-    ``extra`` (only there; without byte range).  Records after one of another
-    length have moved and count as changed.
+    original and ``fault``: ``changed``, ``moved`` (intact, but at another place, as
+    after a lost record), ``missing`` (not in the replica) or ``extra`` (only there;
+    with its place there and without byte range).  Records are paired by page_id,
+    those that share one in their order.
     """
     ours, theirs = tree_levels(original), tree_levels(replica)
     while len(ours) < len(theirs):  # a lone root stands for itself further up
@@ -92,11 +95,30 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
             a, b = (x.withColumn("parent", parent).join(
                 suspects.withColumnRenamed("node", "parent"), ["archive", "parent"], "left_semi")
                 for x in (a, b))
-        other = b.select(*_NODE, F.struct("first_byte", "end_byte", "digest").alias("theirs"))
-        compared = (a.select(*_NODE, F.struct("first_byte", "end_byte", "digest").alias("ours"))
-                    .join(other, _NODE, "full").where("not (ours <=> theirs)"))
+        content = [c for c in a.columns if c not in (*_NODE, "parent")]
+        compared = (a.select(*_NODE, F.struct(*content).alias("ours"))
+                    .join(b.select(*_NODE, F.struct(*content).alias("theirs")), _NODE, "full")
+                    .where("not (ours <=> theirs)"))
         suspects = compared.select(*_NODE)
-    return compared.select(
-        *_NODE, "ours.first_byte", "ours.end_byte",
-        F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra")
-        .otherwise("changed").alias("fault"))
+    compared = session.materialize(compared, "differing_leaves")
+    a, b = (compared.where(F.col(side).isNotNull()).select(*_NODE, f"{side}.*") for side in ("ours", "theirs"))
+    moved, a, b = _paired(a, b, ["archive", "page_id", "digest"])
+    changed, a, b = _paired(a, b, ["archive", "page_id"])
+    nowhere = F.lit(None).cast("long")
+    found = [(moved, "moved"), (changed, "changed"), (a, "missing"),
+             (b.withColumns({"first_byte": nowhere, "end_byte": nowhere}), "extra")]
+    return reduce(DataFrame.union, [rows.select(*_NODE, "first_byte", "end_byte", F.lit(fault).alias("fault"))
+                                    for rows, fault in found])
+
+
+def _paired(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Our leaves that have a partner with equal ``keys``, and the leaves of both sides that have none."""
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("node"))
+    a, b = (x.withColumn("turn", turn) for x in (ours, theirs))
+
+    def among(x: DataFrame, y: DataFrame, how: str) -> DataFrame:
+        other = y.select(*[F.col(k).alias(f"other_{k}") for k in (*keys, "turn")])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in (*keys, "turn")])
+        return x.join(other, same, how).drop("turn")
+
+    return among(a, b, "left_semi"), among(a, b, "left_anti"), among(b, a, "left_anti")

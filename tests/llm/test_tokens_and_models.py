@@ -117,3 +117,17 @@ def test_damage_is_located(spark):
     found = fixity.damaged_records(original, fixity.record_leaves(damaged))
     assert {(r.archive, r.node, r.fault) for r in found.collect()} == {(1, 234, "changed"), (1, 999, "missing")}
     assert fixity.damaged_records(original, original).count() == 0
+
+
+def test_moved_records_are_told_from_changed_ones(spark):
+    pages = spark.range(40).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"),
+                                   F.repeat(F.lit("z"), F.col("id").cast("int") % 9).alias("html"))
+    records = fixity.warc_records(pages, "2025-01-01T00:00:00Z")
+    # Corrupted on purpose: a record lost, one shortened and one added.
+    damaged = records.where("page_id != 20").withColumn(
+        "record", F.when(F.col("page_id") == 30, F.expr("substring(record, 1, 50)")).otherwise(F.col("record"))
+    ).union(records.where("page_id = 39").select(F.lit(50).cast("long"), "record"))
+    found = fixity.damaged_records(fixity.record_leaves(records), fixity.record_leaves(damaged)).collect()
+    faults = {i: "moved" for i in range(21, 40)} | {20: "missing", 30: "changed"}
+    assert {(r.node, r.fault) for r in found} == {*faults.items(), (39, "extra")} and len(found) == 21
+    assert all((r.first_byte is None) == (r.fault == "extra") for r in found)
