@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from solvency import session
 from solvency.llm import byte_pair, language_id, packing, repeated_passages, similar_vectors
-from solvency.llm import text_fingerprints, token_files, toxicity
+from solvency.llm import source_mixing, target_resampling, text_fingerprints, token_alignment
+from solvency.llm import token_files, toxicity
 from solvency.llm.near_duplicates import near_duplicates
 
-BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -26,6 +27,12 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """A sentence-piece model."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -96,3 +103,22 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
         "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document when a tenth is drawn to resemble ``benchmark``."""
+    return target_resampling.resample(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 5, 2, 1 takes."""
+    return source_mixing.mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", source_mixing.taken_words().alias("taken"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    return token_alignment.align_tokenizers(_table(spark, data_dir, "documents"),
+                                            tokenizer_definition(BYTE_LEVEL), piece_model(PIECES)).documents
