@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,10 +35,11 @@ from solvency.llm.pieces import SPACES
 #: Bytes of text aligned at once, and links after which a task starts a new chunk.
 BATCH_BYTES = 1 << 21
 CHUNK_LINKS = 1 << 22
-KNOWN_RUNS = 200_000
-#: Runs start with a blank that follows a character other than white space.
-_RUNS = re.compile(f" [{SPACES}]*+[^{SPACES}]*+(?:[{SPACES.replace(' ', '')}][{SPACES}]*+[^{SPACES}]*+)*+")
-_JOINED = re.compile(f"[^{SPACES}▁][{SPACES}▁]")
+KNOWN_RUNS = 300_000
+#: Runs start with a blank between two words; white space at the text's end stays with its last word.
+_RUNS = re.compile(f" [{SPACES}]*+[^{SPACES}]*+(?:[{SPACES.replace(' ', '')}][{SPACES}]*+[^{SPACES}]*+)*+"
+                   f"(?:[{SPACES}]++\\Z)?")
+_JOINED = re.compile("[^ ▁][ ▁]")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -68,29 +70,24 @@ class TokenizerPair:
         self._a.no_padding()
         self._b = SentencePieceProcessor(model_proto=pieces)
         byte_of = byte_alphabet()
-        self.a_bytes = [b""] * self._a.get_vocab_size()
+        a_bytes = [b""] * self._a.get_vocab_size()
         for token, i in self._a.get_vocab().items():
-            self.a_bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+            a_bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(names)]
-        # Runs are independent unless some piece goes on after a word's end.
+        b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
+                   for i, p in enumerate(names)]
+        # Runs are independent unless some piece goes on over a blank between words.
         self.cut = not any(_JOINED.search(p) for i, p in enumerate(names) if not self._b.is_byte(i))
-        self.a_lengths, self.b_lengths = (np.array([len(x) for x in t], np.int64) for t in (self.a_bytes, self.b_bytes))
+        self.a_bytes, self.b_bytes = (pa.array(x, pa.large_binary()) for x in (a_bytes, b_bytes))
         # How a token is written in a digest: its id and the sign after it, which may end a group.
         self.written = pa.array([f"{i}{sign}".encode() for n, signs in
                                  ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")) for sign in signs
                                  for i in range(n)], pa.large_binary())
 
-    def encode(self, runs: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of A and B of texts that start with a blank; none where the tokens' bytes differ from the text."""
-        found: list[tuple[bytes, bytes] | None] = []
-        for run, a, b in zip(runs, self._a.encode_batch_fast(runs, add_special_tokens=False),
-                             self._b.encode([r[1:] for r in runs], num_threads=1)):
-            a, text = a.ids, run.encode()
-            same = (b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b]))
-            found.append((np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else None)
-        return found
+    def encode(self, runs: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Ids of A and of B (32-bit integers) of texts that start with a blank."""
+        a = [array("i", x.ids).tobytes() for x in self._a.encode_batch_fast(runs, add_special_tokens=False)]
+        return a, [array("i", x).tobytes() for x in self._b.encode([r[1:] for r in runs], num_threads=1)]
 
 
 _pairs: dict[tuple[str, bytes], TokenizerPair] = {}
@@ -104,21 +101,41 @@ def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
 
 
 def id_lists(pair: TokenizerPair, texts: list[str | None],
-             known: dict[str, tuple[bytes, bytes] | None]) -> tuple[pa.ListArray, pa.ListArray]:
-    """Ids of A and B of each text, empty where it has none.  ``known`` remembers runs between calls."""
-    runs = [[] if not t else _RUNS.findall(f" {t}") if pair.cut else [f" {t}"] for t in texts]
-    if len(known) > KNOWN_RUNS:
-        known.clear()
-    new = list(set().union(*runs).difference(known))
-    known.update(zip(new, pair.encode(new)))
-    lists = []
-    found = [[known[r] for r in some] for some in runs]
-    found = [[] if None in some else some for some in found]
-    for side in (0, 1):
-        data = [b"".join([x[side] for x in some]) for some in found]
-        ends = np.cumsum([0, *(len(x) // 4 for x in data)]).astype(np.int32)
-        lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(data), np.int32))))
-    return lists[0], lists[1]
+             known: tuple[dict[str, bytes], dict[str, bytes]]) -> tuple[pa.ListArray, pa.ListArray]:
+    """Ids of A and B of each text, none where the bytes of either side's tokens differ from the text.
+
+    ``known`` remembers the ids of runs between calls, for A and for B.
+    """
+    wholes = [f" {t}" if t else "" for t in texts]
+    runs = [_RUNS.findall(t) if pair.cut else [t] for t in wholes]
+    if len(known[0]) > KNOWN_RUNS:
+        for side in known:
+            side.clear()
+    new = list(set().union(*runs).difference(known[0]))
+    for side, ids in zip(known, pair.encode(new)):
+        side.update(zip(new, ids))
+    sides = [[b"".join([side[r] for r in some]) for some in runs] for side in known]
+    same = [True] * len(texts)
+    for data, token_bytes in zip(sides, (pair.a_bytes, pair.b_bytes)):
+        ids = _as_lists(data)
+        places, written = _joined(token_bytes, ids.values)
+        cuts = places[ids.offsets.to_numpy()].tolist()
+        same = [ok and written[s:e] == t.encode() for ok, s, e, t in zip(same, cuts, cuts[1:], wholes)]
+    a, b = (_as_lists([x if ok else b"" for x, ok in zip(data, same)]) for data in sides)
+    return a, b
+
+
+def _as_lists(data: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in data)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(data), np.int32)))
+
+
+def _joined(table: pa.Array, codes: pa.Array) -> tuple[np.ndarray, memoryview]:
+    """The entries of ``table`` that ``codes`` name, one after the other, and where each starts."""
+    taken = pc.take(table, codes)
+    if not len(taken):
+        return np.zeros(1, np.int64), memoryview(b"")
+    return np.frombuffer(taken.buffers()[1], np.int64), memoryview(taken.buffers()[2] or b"").cast("B")
 
 
 @dataclass
@@ -132,10 +149,10 @@ class Alignment:
     digests: list[str]
 
 
-def _ends(ids: pa.ListArray, lengths: np.ndarray) -> pa.Table:
+def _ends(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Table:
     """Place of each token, and the byte of the joined texts where it ends."""
     flat = pc.list_flatten(ids)
-    ends = pc.cumulative_sum(pc.take(pa.array(lengths), flat))
+    ends = pc.cumulative_sum(pc.take(pc.binary_length(token_bytes), flat))
     return pa.table({"end": ends, "at": pa.array(np.arange(len(flat)))})
 
 
@@ -143,7 +160,7 @@ def align(pair: TokenizerPair, a: pa.ListArray, b: pa.ListArray) -> Alignment:
     """Align id lists of the same texts; both lists of a text must have the same bytes."""
     # Both sides of a text have the same length, so its end is an end on both sides
     # and no token, group or link reaches into the next text.
-    joined = _ends(a, pair.a_lengths).join(_ends(b, pair.b_lengths), "end", join_type="full outer",
+    joined = _ends(a, pair.a_bytes).join(_ends(b, pair.b_bytes), "end", join_type="full outer",
                                            right_suffix="_b", use_threads=False).sort_by("end")
     ends_group = pc.and_(pc.is_valid(joined["at"]), pc.is_valid(joined["at_b"])).to_numpy()
     # Between two neighbouring ends lies one token of each side: the next one to end.
@@ -160,9 +177,7 @@ def align(pair: TokenizerPair, a: pa.ListArray, b: pa.ListArray) -> Alignment:
     codes[np.arange(len(ids_a)) + through_b[group_a]] = ids_a + len(pair.a_bytes) * last_a
     codes[np.arange(len(ids_b)) + through_a[group_b + 1]] = (
         2 * len(pair.a_bytes) + ids_b + len(pair.b_bytes) * last_b)
-    written = pc.take(pair.written, pa.array(codes))
-    places = np.frombuffer(written.buffers()[1], np.int64) if len(codes) else np.zeros(1, np.int64)
-    data = memoryview(written.buffers()[2] or b"")
+    places, data = _joined(pair.written, pa.array(codes))
     cuts = places[a.offsets.to_numpy() + b.offsets.to_numpy()]
     digests = [hashlib.sha256(data[s:e - 1]).hexdigest() if e > s else "" for s, e in zip(cuts, cuts[1:])]
     return Alignment(text, ids_a[at_a], ids_b[at_b], ends_group, digests)
@@ -175,7 +190,7 @@ _ROW = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links lon
 def _aligned(byte_level: str, pieces: bytes):
     """Rows of documents with their links, and rows of pairs with their documents, chunk by chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, known = tokenizer_pair(byte_level, pieces), {}
+        pair, known = tokenizer_pair(byte_level, pieces), ({}, {})
         schema = pa.schema([(f.split()[0], {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
                              [f.split()[1]]) for f in _ROW.split(", ")])
         chunk, links, counts = TaskContext.get().partitionId() << 32, 0, []
