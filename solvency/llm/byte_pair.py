@@ -24,6 +24,8 @@ from solvency import session
 from solvency.llm.pieces import SPACES, RunCache
 
 TREE_CELLS = 1 << 20
+#: Longer words are merged one at a time.
+MOST_LEAVES = 1 << 9
 BATCH_ROWS = 500
 _NO_PAIR = np.int64(np.iinfo(np.int64).max)
 _SLOT_BITS = np.int64(32)
@@ -111,6 +113,46 @@ class BytePairModel:
         left = symbol >= 0
         return np.split(symbol[left], np.cumsum(left.sum(axis=1))[:-1])
 
+    def _merge_long_word(self, word: bytes, leaves: int) -> np.ndarray:
+        """Ids of one word, by the same merges on plain integers, which are faster for a single long row."""
+        ranks = dict(zip(self._keys.tolist(), self._order.tolist()))
+        none, last = int(_NO_PAIR), len(word) - 1
+        symbol = self._inner[np.frombuffer(word, np.uint8)].tolist()
+        symbol[last] = int(self._last[word[last]])
+        after, before = list(range(1, last + 2)), list(range(-1, last))
+        tree = [none] * (2 * leaves)
+
+        def rank(slot: int) -> int:
+            right = after[slot]
+            found = ranks.get(symbol[slot] << 32 | symbol[right]) if right <= last else None
+            return none if found is None else found << 32 | slot
+
+        def put(slot: int, value: int) -> None:
+            node = leaves + slot
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    break
+                tree[node] = least
+
+        tree[leaves:leaves + last] = map(rank, range(last))
+        for node in range(leaves - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while (best := tree[1]) != none:
+            here = best & 0xFFFFFFFF
+            gone = after[here]
+            symbol[here], symbol[gone] = int(self._merged[best >> 32]), -1
+            after[here] = after[gone]
+            if after[gone] <= last:
+                before[after[gone]] = here
+            put(gone, none)
+            put(here, rank(here))
+            if before[here] >= 0:
+                put(before[here], rank(before[here]))
+        return np.array([s for s in symbol if s >= 0], np.int64)
+
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """Ids of each word, a text that the tokenizer does not split any further."""
         data = [w.encode() for w in words]
@@ -118,6 +160,9 @@ class BytePairModel:
         by_size: dict[int, list[int]] = {}
         for i, w in enumerate(data):
             by_size.setdefault(1 << max(len(w) - 1, 1).bit_length(), []).append(i)
+        for leaves in [n for n in by_size if n > MOST_LEAVES]:
+            for i in by_size.pop(leaves):
+                out[i] = self._merge_long_word(data[i], leaves)
         for leaves, members in by_size.items():
             step = max(1, TREE_CELLS // leaves)
             for at in range(0, len(members), step):
@@ -148,6 +193,10 @@ class BytePairModel:
         """Ids as little-endian unsigned 32-bit integers; a null text is empty."""
         return self._cache.ids([t or "" for t in texts])
 
+    def forget(self) -> None:
+        """Free the memory of known runs."""
+        self._cache = RunCache(self._encode_runs)
+
     def decode(self, ids: bytes) -> str:
         """The tokens of these ids, joined by blanks, as a tokenizer without decoder does."""
         return " ".join(map(self.token_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -170,6 +219,7 @@ def _encode(definition: str):
                 some = batch.slice(at, BATCH_ROWS)
                 ids = pa.array(model.encode(some["text"].to_pylist()), pa.binary())
                 yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})
+        model.forget()
 
     return run
 
@@ -188,6 +238,7 @@ def _round_trip(definition: str):
                     "ids_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
                     "decoded_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in texts],
                                                pa.string())})
+        model.forget()
 
     return run
 

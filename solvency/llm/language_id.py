@@ -8,12 +8,12 @@ scores into probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,8 @@ BLOCK_CHARS = 1 << 19
 EPOCHS = 3
 SCALE = 20.0
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = regex.compile(r"\p{L}")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

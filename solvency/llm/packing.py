@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvency import session
-from solvency.llm.tokenizing import encoder
+from solvency.llm.tokenizing import TextEncoder
 
 BLOCK_PIECES = 1024
 
@@ -38,11 +38,14 @@ class Limits:
 
 @dataclass
 class Piece:
-    """Tokens of a document from ``start``; the first ``free`` of them bear no loss."""
+    """Tokens of a document from ``start``; the first ``free`` of them bear no loss.
+
+    ``ids`` is a view, so that cutting a long document copies nothing.
+    """
 
     doc_id: int | None
     start: int
-    ids: bytes
+    ids: memoryview
     free: int
     doc_tokens: int
 
@@ -97,7 +100,7 @@ def _pack(definition: str, end_id: int, limits: Limits, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition)
+        encode = TextEncoder(definition)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[Piece] = []
 
@@ -110,7 +113,7 @@ def _pack(definition: str, end_id: int, limits: Limits, with_ids: bool):
                 for p in pieces:
                     n = len(p.ids) // 4
                     rows.append((p.doc_id, p.start, n, zlib.crc32(p.ids), p.doc_tokens, sequence,
-                                 offset) + ((p.ids,) if with_ids else ()))
+                                 offset) + ((bytes(p.ids),) if with_ids else ()))
                     offset += n
                 sequence += 1
             names = [f.split()[0] for f in COLUMNS + ["ids binary"] * with_ids]
@@ -125,7 +128,7 @@ def _pack(definition: str, end_id: int, limits: Limits, with_ids: bool):
                                              encode.ids(some["text"].to_pylist()),
                                              some["free"].to_pylist()):
                     n = len(ids) // 4 + 1
-                    waiting.append(Piece(doc_id, 0, ids + end, min(max(free or 0, 0), n), n))
+                    waiting.append(Piece(doc_id, 0, memoryview(ids + end), min(max(free or 0, 0), n), n))
                 yield packed(False)
         yield packed(True)
 

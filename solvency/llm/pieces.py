@@ -19,7 +19,7 @@ _RUNS = re.compile(f" ?[A-Za-z]++(?=[{SPACES}{SIGNS}])| ?[^{SPACES}]+"
 _CUT = re.compile(f"(?<=[^{SPACES}]) (?=[^{SPACES}])")
 PART_CHARS = 1 << 18
 GROUP_CHARS = 1 << 20
-CACHED_RUNS = 600_000
+CACHED_CHARS = 1 << 22
 
 
 def parts(text: str) -> Iterator[str]:
@@ -32,15 +32,17 @@ def parts(text: str) -> Iterator[str]:
 
 
 class RunCache:
-    """Ids of texts as little-endian unsigned 32-bit integers, remembered per run of characters.
+    """Ids of texts as bytes, remembered per run of characters.
 
-    ``encode`` turns a list of distinct runs into their ids.  The cache starts
-    anew when it holds ``CACHED_RUNS`` entries, which bounds its memory.
+    ``encode`` turns a list of distinct runs into the bytes of their ids.  When the
+    known runs have over ``CACHED_CHARS`` characters, only those stay that the texts
+    at hand use, which bounds the memory.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self._chars = 0
 
     def ids(self, texts: list[str]) -> list[bytes]:
         out: list[list[bytes]] = [[] for _ in texts]
@@ -56,10 +58,13 @@ class RunCache:
         return [b"".join(x) for x in out]
 
     def _add(self, group: list[tuple[int, list[str]]], out: list[list[bytes]]) -> None:
-        if len(self._known) > CACHED_RUNS:
-            self._known.clear()
+        distinct = set().union(*(runs for _, runs in group))
+        new = list(distinct.difference(self._known))
+        if self._chars > CACHED_CHARS:
+            self._known = {r: self._known[r] for r in distinct.difference(new)}
+            self._chars = sum(map(len, self._known))
         known = self._known
-        new = list(set().union(*(runs for _, runs in group)).difference(known))
         known.update(zip(new, self._encode(new)))
+        self._chars += sum(map(len, new))
         for i, runs in group:
             out[i].append(b"".join([known[r] for r in runs]))

@@ -120,8 +120,12 @@ def edited_fingerprints(docs: DataFrame, searched: Column, radius: int = 3) -> D
     documents that meet the condition ``searched``; else it is null.  Null texts are
     empty; rows without doc_id are left out, and rows that repeat one give one row.
     """
-    texts = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
+    rows = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # Only texts whose id repeats are shuffled to drop repeats.
+    shared = session.materialize(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared_ids")
+    texts = rows.join(shared, "doc_id", "left_anti").unionByName(
+        rows.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))

@@ -35,7 +35,8 @@ from solvency.llm.pieces import SPACES
 #: Bytes of text aligned at once, and links after which a task starts a new chunk.
 BATCH_BYTES = 1 << 21
 CHUNK_LINKS = 1 << 22
-KNOWN_RUNS = 300_000
+#: Characters of distinct runs whose ids a task remembers.
+KNOWN_CHARS = 1 << 22
 #: Runs start with a blank between two words; white space at the text's end stays with its last word.
 _RUNS = re.compile(f" [{SPACES}]*+[^{SPACES}]*+(?:[{SPACES.replace(' ', '')}][{SPACES}]*+[^{SPACES}]*+)*+"
                    f"(?:[{SPACES}]++\\Z)?")
@@ -108,10 +109,13 @@ def id_lists(pair: TokenizerPair, texts: list[str | None],
     """
     wholes = [f" {t}" if t else "" for t in texts]
     runs = [_RUNS.findall(t) if pair.cut else [t] for t in wholes]
-    if len(known[0]) > KNOWN_RUNS:
+    distinct = set().union(*runs)
+    new = list(distinct.difference(known[0]))
+    if sum(map(len, known[0])) > KNOWN_CHARS:  # what these texts use again stays known
         for side in known:
+            kept = {r: side[r] for r in distinct.difference(new)}
             side.clear()
-    new = list(set().union(*runs).difference(known[0]))
+            side.update(kept)
     for side, ids in zip(known, pair.encode(new)):
         side.update(zip(new, ids))
     sides = [[b"".join([side[r] for r in some]) for some in runs] for side in known]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvency import session
-from solvency.llm.tokenizing import encoder
+from solvency.llm.tokenizing import TextEncoder, tokenizer
 
 SHARD_TOKENS = 1 << 24
 #: Byte lengths of the four values that a control byte describes.
@@ -47,36 +47,37 @@ def unpack_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _encode(definition: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
+_TOKENS = "doc_id long, ids binary, id long, n long"
+
+
+def _encode(definition: str, end_id: int, kind: str):
+    """Rows of documents with their ids, and after them a row for each id with its count."""
+    end = np.array([end_id], kind).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition)
+        encode, total = TextEncoder(definition, kind), np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
                 ids = [x + end for x in encode.ids(some["text"].to_pylist())]
-                yield pa.record_batch({"doc_id": some["doc_id"], "ids": pa.array(ids, pa.binary())})
+                counted = np.bincount(np.frombuffer(b"".join(ids), kind), minlength=len(total))
+                counted[:len(total)] += total
+                total = counted
+                none = pa.nulls(len(ids), pa.int64())
+                yield pa.record_batch({"doc_id": some["doc_id"], "ids": pa.array(ids, pa.binary()),
+                                       "id": none, "n": none})
+        token = np.flatnonzero(total)
+        yield pa.record_batch({"doc_id": pa.nulls(len(token), pa.int64()), "ids": pa.nulls(len(token), pa.binary()),
+                               "id": pa.array(token, pa.int64()), "n": pa.array(total[token], pa.int64())})
 
     return run
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            counted = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            counted[:len(total)] += total
-            total = counted
-    token = np.flatnonzero(total)
-    yield pa.record_batch({"id": pa.array(token, pa.int64()), "n": pa.array(total[token], pa.int64())})
-
-
-def _write_shard(rank_of: np.ndarray):
+def _write_shard(rank_of: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch["ids"]]
+            ids = [np.frombuffer(x.as_buffer(), kind) for x in batch["ids"]]
             sizes = np.array([len(x) for x in ids], np.int64)
             packed = [pack_values(rank_of[x]) for x in ids]
             starts = start + np.cumsum(sizes) - sizes
@@ -100,21 +101,22 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     spark = docs.sparkSession
     session.ship_package(spark)
     tokens_path = session.scratch_path(spark, "token_ids")
+    # The ids of most vocabularies fit in 16 bits.
+    kind = "H" if max(tokenizer(definition).get_vocab_size() - 1, end_id) < 1 << 16 else "I"
     (docs.select(F.col("doc_id").cast("long"), "text")
-     .mapInArrow(_encode(definition, end_id), "doc_id long, ids binary")
+     .mapInArrow(_encode(definition, end_id, kind), _TOKENS)
      .write.option("compression", "zstd").parquet(tokens_path))
-    tokens = spark.read.schema("doc_id long, ids binary").parquet(tokens_path)
+    tokens = spark.read.schema(_TOKENS).parquet(tokens_path)
     # At most one row for each entry of the vocabulary.
-    counts = (tokens.select("ids").mapInArrow(_counts, "id long, n long")
-              .groupBy("id").agg(F.sum("n").alias("n")).collect())
+    counts = tokens.where("id is not null").groupBy("id").agg(F.sum("n").alias("n")).collect()
     ids = [r.id for r in sorted(counts, key=lambda r: (-r.n, r.id))]
     session.rows_table(spark, {"rank": range(len(ids)), "id": ids}, "rank int, id long"
                        ).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(ids, default=0) + 1, np.uint32)
     rank_of[ids] = np.arange(len(ids))
     shards = max(1, -(-sum(r.n for r in counts) // SHARD_TOKENS))
-    (tokens.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_write_shard(rank_of), "shard int, doc_id long, start_in_shard long, "
+    (tokens.where("ids is not null").select("doc_id", "ids").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(_write_shard(rank_of, kind), "shard int, doc_id long, start_in_shard long, "
                  "n_tokens long, control binary, data binary")
      .write.parquet(f"{path}/documents"))
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from solvency import session
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 
@@ -30,7 +31,7 @@ def test_one_of_equal_rows_keeps_its_text(spark):
     near = a.rsplit(" ", 1)[0] + " other"
     docs = _frame(spark, [(t[0], t[1], "en") for t in [
         (5, a), (5, a), (8, near), (None, a), (None, b), (None, b), (7, c), (7, d), (9, ""), (9, "")]])
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").localCheckpoint()
+    kept = session.materialize(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "kept")
     found = _pairs(kept)
     assert kept.columns == docs.columns
     assert sum(n for (_, t), n in found.items() if t in (a, near)) == 1
@@ -41,6 +42,8 @@ def test_one_of_equal_rows_keeps_its_text(spark):
 
 def test_least_id_of_a_group_stays(spark):
     docs = _frame(spark, [(i, _text(i % 4), "en") for i in range(20)])
+    clashing = docs.selectExpr("*", "'kept' as row", "1 as document")
+    assert corpus_pipeline.drop_near_duplicates(spark, clashing, "").where("row = 'kept'").count() == 4
     assert {k[0] for k in _pairs(corpus_pipeline.drop_near_duplicates(spark, docs, ""))} == {0, 1, 2, 3}
 
 

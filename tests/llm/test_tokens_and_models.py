@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from solvency import session
-from solvency.llm import byte_pair, fixity, language_id, packing, token_files, toxicity
+from solvency.llm import byte_pair, fixity, language_id, packing, pieces, token_files, toxicity
 from solvency.llm.queries import BYTE_LEVEL, WORD_LEVEL, document_packing, tokenizer_definition
 
 ODD = [None, "", " ", "  a  b ", "\n\n x\n", "it's they'RE", "Été É ΣΑΣ İ", "a<|endoftext|>  b",
@@ -131,3 +131,30 @@ def test_moved_records_are_told_from_changed_ones(spark):
     faults = {i: "moved" for i in range(21, 40)} | {20: "missing", 30: "changed"}
     assert {(r.node, r.fault) for r in found} == {*faults.items(), (39, "extra")} and len(found) == 21
     assert all((r.first_byte is None) == (r.fault == "extra") for r in found)
+
+
+def test_one_long_word_equals_the_library():
+    rnd = random.Random(2)
+    word = "".join(rnd.choice("abcdeéilnorst") for _ in range(30_000))
+    expected = Tokenizer.from_str(tokenizer_definition(WORD_LEVEL)).encode(word, add_special_tokens=False).ids
+    model = byte_pair.BytePairModel(tokenizer_definition(WORD_LEVEL))
+    assert np.frombuffer(model.encode([word])[0], "<u4").tolist() == expected
+
+
+def test_known_runs_stay_bounded(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_CHARS", 50)
+    monkeypatch.setattr(pieces, "GROUP_CHARS", 20)
+    cache = pieces.RunCache(lambda runs: [r.encode() for r in runs])
+    texts = [" ".join(f"w{i % 7}x{i}" for i in range(n, n + 9)) for n in range(40)]
+    assert cache.ids(texts) == [t.encode() for t in texts]
+    assert len(cache._known) < 40
+
+
+def test_numbers_without_letters_have_no_language(spark):
+    rows = [(i, t, lang) for i, (t, lang) in enumerate(
+        [("the cat and the dog sat on that mat", "en"), ("le chat et le chien sont dans la maison", "fr")] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(i, t) for i, t in enumerate(["²½", "①", "Ⅷ", "12 _ !", "a²", None])],
+                                "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language_id.fit_language_model(docs).predict(odd).collect()}
+    assert [found[i] for i in (0, 1, 2, 3, 5)] == [language_id.UNKNOWN] * 5 and found[4] in ("en", "fr")
