@@ -38,26 +38,28 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """The documents without repeated rows, and with a ``row`` id that no two of them share.
+    """The distinct documents as structs named ``document``, each with a ``row`` id of its own.
 
-    It is the doc_id where only one row has it, else a hash of doc_id and text.
+    The id is the doc_id where only one row has it, else a hash of doc_id and text.
     Rows are equal if doc_id and text are.
     """
     shared = session.materialize(docs.where("doc_id is not null").groupBy("doc_id").count()
                                  .where("count > 1").select("doc_id"), "shared_ids")
+    document = F.struct(*docs.columns).alias("document")
     unclear = session.materialize(
-        docs.join(shared, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-        .dropDuplicates(["doc_id", "text"]).withColumn("row", F.xxhash64("doc_id", "text")), "unclear_ids")
+        docs.join(shared, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+        .dropDuplicates(["doc_id", "text"]).select(F.xxhash64("doc_id", "text").alias("row"), document),
+        "unclear_ids")
     return (docs.where("doc_id is not null").join(shared, "doc_id", "left_anti")
-            .withColumn("row", F.col("doc_id").cast("long")).unionByName(unclear))
+            .select(F.col("doc_id").cast("long").alias("row"), document).unionByName(unclear))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of equal rows."""
     rows = _identified(docs)
-    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
     rejected = found.where("not kept").select(F.col("doc_id").alias("row"))
-    return rows.join(rejected, "row", "left_anti").select(docs.columns)
+    return rows.join(rejected, "row", "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
