@@ -33,10 +33,10 @@ from solvency import session
 from solvency.llm.pieces import SPACES
 
 #: Bytes of text aligned at once, and links after which a task starts a new chunk.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 19
 CHUNK_LINKS = 1 << 22
 #: Characters of distinct runs whose ids a task remembers.
-KNOWN_CHARS = 1 << 22
+KNOWN_CHARS = 3 << 20
 #: Runs start with a blank between two words; white space at the text's end stays with its last word.
 _RUNS = re.compile(f" [{SPACES}]*+[^{SPACES}]*+(?:[{SPACES.replace(' ', '')}][{SPACES}]*+[^{SPACES}]*+)*+"
                    f"(?:[{SPACES}]++\\Z)?")
