@@ -11,6 +11,11 @@ The partial likelihood is Efron's.  Each Newton step is one Spark job:
 
 Only those k + k*k numbers reach the driver, which solves the k-by-k Newton
 system.  Covariates are centred first; that changes no coefficient.
+
+Subjects may enter late: with an entry time a row is at risk after it and up to
+its duration.  The risk set at t is then the rows that leave at or after t less
+those that enter at or after t, so an entry is one more term, with the opposite
+sign, of the same running sums.
 """
 
 from __future__ import annotations
@@ -101,11 +106,22 @@ def _reduce_by_key(keys: np.ndarray, values: np.ndarray):
 MERGED_ROWS = 50_000
 
 
+def _risk_columns(k: int) -> list[int]:
+    """Where the sums over the risk set stand among the values of a duration."""
+    names = _value_names(k)
+    return [names.index(n) for n in ["s0", *[f"s1_{i}" for i in range(k)],
+                                     *[f"s2_{i}_{j}" for i, j in _pairs(k)]]]
+
+
 def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray,
-                  boundaries: Sequence[float]):
-    """mapInPandas function: per-duration sums of w, w*x, w*x*x' (all rows and events)."""
+                  boundaries: Sequence[float], entry: str | None = None):
+    """mapInPandas function: per-duration sums of w, w*x, w*x*x' (all rows and events).
+
+    With ``entry``, each row also takes its risk-set terms away again at its entry time.
+    """
     k = len(xs)
     pairs = _pairs(k)
+    risk = _risk_columns(k)
     ii = np.array([i for i, _ in pairs], dtype=int)
     jj = np.array([j for _, j in pairs], dtype=int)
     bounds = np.asarray(boundaries, dtype=float)
@@ -124,6 +140,10 @@ def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray
             XX = X[:, ii] * X[:, jj]
             V = np.column_stack([w, e, e * w, e * eta, w[:, None] * X, (e * w)[:, None] * X,
                                  e[:, None] * X, w[:, None] * XX, (e * w)[:, None] * XX])
+            if entry is not None:
+                entered = np.zeros_like(V)
+                entered[:, risk] = -V[:, risk]
+                t, V = np.concatenate([t, pdf[entry].to_numpy(float)]), np.vstack([V, entered])
             kk, vv = _reduce_by_key(t, V)
             keys.append(kk)
             vals.append(vv)
@@ -140,16 +160,12 @@ def _partial_sums(duration: str, event: str, xs: Sequence[str], beta: np.ndarray
 
 def _block_totals(k: int):
     """applyInPandas function: risk-set column totals of one duration block."""
-    n_risk = 1 + k + len(_pairs(k))
+    risk_idx = _risk_columns(k)
 
     def run(pdf):
         import pandas as pd
         V = np.vstack(pdf["v"].to_numpy())
-        names = _value_names(k)
-        risk_idx = [names.index("s0")] + [names.index(f"s1_{i}") for i in range(k)] + \
-            [names.index(f"s2_{i}_{j}") for i, j in _pairs(k)]
         tot = V[:, risk_idx].sum(axis=0)
-        assert len(tot) == n_risk
         return pd.DataFrame({"_blk": [int(pdf["_blk"].iloc[0])], "t": [list(tot)]})
     return run
 
@@ -189,8 +205,7 @@ def _efron_block(k: int, offsets: dict):
     pairs = _pairs(k)
     names = _value_names(k)
     pos = {n: i for i, n in enumerate(names)}
-    risk_idx = [pos["s0"]] + [pos[f"s1_{i}"] for i in range(k)] + [pos[f"s2_{i}_{j}"]
-                                                                    for i, j in pairs]
+    risk_idx = _risk_columns(k)
 
     def run(pdf):
         import pandas as pd
@@ -222,7 +237,7 @@ def _efron_block(k: int, offsets: dict):
 
 
 def _efron_sums(frame: DataFrame, duration: str, event: str, xs: Sequence[str],
-                beta: np.ndarray, boundaries: Sequence[float]):
+                beta: np.ndarray, boundaries: Sequence[float], entry: str | None = None):
     """(loglik, gradient, information) of Efron's partial likelihood at ``beta``.
 
     One partial-aggregation pass per partition (Arrow batches, NumPy), a shuffle
@@ -233,8 +248,8 @@ def _efron_sums(frame: DataFrame, duration: str, event: str, xs: Sequence[str],
     session.ship_package(frame.sparkSession)
     k = len(xs)
     beta = np.asarray(beta, dtype=float)
-    partial = frame.select(duration, event, *xs).mapInPandas(
-        _partial_sums(duration, event, xs, beta, boundaries),
+    partial = frame.select(duration, event, *xs, *([entry] if entry else [])).mapInPandas(
+        _partial_sums(duration, event, xs, beta, boundaries, entry),
         "_blk int, duration double, v array<double>")
     offsets: dict[int, np.ndarray] = {}
     if boundaries:
@@ -262,17 +277,20 @@ def _efron_sums(frame: DataFrame, duration: str, event: str, xs: Sequence[str],
     return ll, grad, info
 
 
-def prepare_frame(df: DataFrame, duration: str, event: str, covariates: Sequence[str]):
+def prepare_frame(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
+                  entry: str | None = None):
     """Centred model columns, persisted, with counts, means and duration cut points."""
     xs = [f"_x{i}" for i in range(len(covariates))]
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(event)).alias("events"),
                    F.count_distinct(duration).alias("durations"),
+                   F.count_if(~(F.col(entry) < F.col(duration)) if entry else F.lit(False)).alias("never_at_risk"),
                    *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(covariates)],
                    *[F.stddev_pop(F.col(c).cast("double")).alias(f"sd{i}")
                      for i, c in enumerate(covariates)]).first()
     means = np.array([stats[f"m{i}"] for i in range(len(covariates))], dtype=float)
     frame = df.select(F.col(duration).cast("double").alias(duration),
                       F.col(event).cast("int").alias(event),
+                      *([F.col(entry).cast("double").alias(entry)] if entry else []),
                       *[(F.col(c).cast("double") - F.lit(float(m))).alias(x)
                         for c, m, x in zip(covariates, means, xs)])
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
@@ -288,23 +306,31 @@ PARTIAL_ROWS_PER_BLOCK = 2_000_000
 
 
 def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
-            tol: float = 1e-9, max_iter: int = 50, n_blocks: int | None = None) -> CoxFit:
-    """Unpenalised Cox model with Efron ties, fitted by Newton-Raphson with step halving."""
+            tol: float = 1e-9, max_iter: int = 50, n_blocks: int | None = None,
+            entry: str | None = None) -> CoxFit:
+    """Unpenalised Cox model with Efron ties, fitted by Newton-Raphson with step halving.
+
+    ``entry`` names the time after which a row is at risk; without it all rows are
+    at risk from the start.  Several rows with adjoining intervals then describe one
+    subject whose covariates change.  An entry at or after the duration is an error.
+    """
     covariates = list(covariates)
-    frame, xs, means, stats, sds = prepare_frame(df, duration, event, covariates)
+    frame, xs, means, stats, sds = prepare_frame(df, duration, event, covariates, entry)
     try:
         n, events = int(stats["n"]), int(stats["events"] or 0)
         if events == 0:
             raise CoxFitError("no events: the model cannot be fitted")
+        if stats["never_at_risk"]:
+            raise CoxFitError(f"{stats['never_at_risk']} rows enter at or after their duration")
         for c, sd in zip(covariates, sds):
             if sd is None or sd <= 1e-12:
                 raise CoxFitError(f"covariate {c!r} is constant")
         if n_blocks is None:
-            partial_rows = min(n, frame.rdd.getNumPartitions() * int(stats["durations"]))
+            partial_rows = min(n, frame.rdd.getNumPartitions() * int(stats["durations"])) * (2 if entry else 1)
             n_blocks = math.ceil(partial_rows / PARTIAL_ROWS_PER_BLOCK)
         boundaries = scan.block_boundaries(frame, duration, n_blocks) if n_blocks > 1 else []
         beta = np.zeros(len(covariates))
-        ll, grad, info = _efron_sums(frame, duration, event, xs, beta, boundaries)
+        ll, grad, info = _efron_sums(frame, duration, event, xs, beta, boundaries, entry)
         ll_null = ll
         it = 0
         for it in range(1, max_iter + 1):
@@ -321,7 +347,7 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str],
             scale = 1.0
             while True:
                 cand = beta + scale * step
-                ll_c, grad_c, info_c = _efron_sums(frame, duration, event, xs, cand, boundaries)
+                ll_c, grad_c, info_c = _efron_sums(frame, duration, event, xs, cand, boundaries, entry)
                 # rounding noise grows with the likelihood
                 if np.isfinite(ll_c) and ll_c >= ll - 1e-12 * max(1.0, abs(ll)):
                     break

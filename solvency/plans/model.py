@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import dates
-from ..operators import concordance, scan, survival
+from ..operators import cleaning, concordance, scan, survival
 from ..schema import COVARIATES
 from . import features, panel
 
@@ -315,6 +315,33 @@ def cox_fit_company_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.summary_frame(spark, fit)
 
 
+def company_year_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-years of the model frame as intervals of company age in days, one per company and year.
+
+    An interval covers the fiscal year; ``event`` marks the last year of a company
+    that defaulted.  Years that end before the company was founded are left out.
+    """
+    statements = panel.typed_panel(spark, data_dir).select(
+        "row_id", "company_id", "fiscal_year", "founded_on", "is_default")
+    last = cleaning.last_row_per_key(cleaning.align_default_to_last_year(statements),
+                                     ["company_id", "fiscal_year"], ["row_id"])
+
+    def age_on_new_year(years_later: int) -> Column:
+        return dates.age_days("founded_on", F.make_date(F.col("fiscal_year") + years_later, F.lit(1), F.lit(1)))
+
+    intervals = last.select("row_id", age_on_new_year(0).alias("start"), age_on_new_year(1).alias("stop"),
+                            F.col("default_flag").alias("event"))
+    return (model_frame(spark, data_dir).select("row_id", "company_id", "fiscal_year", *COVARIATES)
+            .join(intervals, "row_id").where("stop > 0"))
+
+
+def cox_counting_process_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hazards model with each company as one subject observed over its years."""
+    fit = session.memoized(spark, ("counting_process_fit", data_dir), lambda: survival.fit_cox(
+        company_year_intervals(spark, data_dir), "stop", "event", COVARIATES, entry="start"))
+    return survival.summary_frame(spark, fit)
+
+
 def cox_holdout_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concordance on train and test companies of the model fitted on train companies."""
     fit = train_fit(spark, data_dir)
