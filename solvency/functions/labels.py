@@ -45,6 +45,11 @@ def replace_exact(c: Column | str, mapping: dict[str, str]) -> Column:
     return c if expr is None else expr.otherwise(c)
 
 
+def match_key(c: Column | str) -> Column:
+    """A text that compares equal to others regardless of case, accents and outer white space."""
+    return F.collate(F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", ""), "UNICODE_CI_AI")
+
+
 def label_to_number(c: Column | str, mapping: dict[str, float] | None = None) -> Column:
     """A band text as a number: a mapped band, else a plain decimal number, else NULL."""
     mapping = EXPERIENCE_BAND_YEARS if mapping is None else mapping

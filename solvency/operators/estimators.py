@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 
-from . import features, survival
+from . import default_model, features, survival
 
 
 class _CoxParams(Params):
@@ -53,6 +53,17 @@ class CoxPHModel(Model, _CoxParams):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return survival.risk_scores(dataset, self.fit_result)
 
+    def save(self, path: str) -> None:
+        """Write the coefficients and statistics under ``path``, which must not exist."""
+        default_model.write_fit(_spark(), self.fit_result, path)
+
+    @classmethod
+    def load(cls, path: str, durationCol: str = "duration", eventCol: str = "event") -> CoxPHModel:
+        """The model that was saved under ``path``."""
+        model = cls(default_model.read_fit(_spark(), path))
+        model._set(covariateCols=model.fit_result.covariates, durationCol=durationCol, eventCol=eventCol)
+        return model
+
     def summary(self) -> DataFrame:
         return survival.summary_frame(_spark(), self.fit_result)
 
@@ -98,6 +109,17 @@ class QuantileBinnerModel(Model, _BinnerParams):
         return dataset.withColumns({f"{c}_bin": features.bin_code(c, e)
                                     for c, e in self.edges.items()})
 
+    def save(self, path: str) -> None:
+        """Write the edges under ``path``, which must not exist."""
+        default_model.write_edges(_spark(), self.edges, path)
+
+    @classmethod
+    def load(cls, path: str) -> QuantileBinnerModel:
+        """The model that was saved under ``path``."""
+        model = cls(default_model.read_edges(_spark(), path))
+        model._set(inputCols=list(model.edges))
+        return model
+
 
 def _spark():
     from pyspark.sql import SparkSession

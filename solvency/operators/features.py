@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import session
 
-from . import quantiles
+from . import quantiles, scan
 
 # Consecutive candidate edges closer than this collapse into one.
 EDGE_MERGE_TOLERANCE = 1e-8
@@ -74,13 +74,43 @@ def distinct_levels(df: DataFrame, cols: Sequence[str],
     return {c: sorted(v) for c, v in out.items()}
 
 
-def _code_tables(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, level, code) for every level, numbered in code-point order."""
+def code_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, level, code) for every level, numbered from 0 in code-point order.
+
+    Levels are numbered over sorted ranges, so no task holds a whole column.
+    """
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]) \
         .unpivot([], list(cols), "column_name", "level").where(F.col("level").isNotNull()) \
         .distinct()
-    w = Window.partitionBy("column_name").orderBy("level")
-    return long.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = scan.global_positions(long, ["column_name", "level"], "position")
+    first = numbered.groupBy("column_name").agg(F.min("position").alias("first"))
+    return numbered.join(first, "column_name").select(
+        "column_name", "level", (F.col("position") - F.col("first")).cast("int").alias("code"))
+
+
+def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
+    """Add ``c + suffix`` for each of ``cols`` from a ``code_table``; a text without a code gets null.
+
+    At most MAX_LITERAL_LEVELS codes per column are applied as a literal map; more are joined.
+    """
+    most = MAX_LITERAL_LEVELS * len(cols)
+    rows = codes.where(F.col("column_name").isin(list(cols))).limit(most + 1).collect()
+    if len(rows) > most:
+        return _join_codes(df, codes, cols, suffix)
+    maps: dict[str, list[Column]] = {c: [] for c in cols}
+    for r in rows:
+        maps[r["column_name"]] += [F.lit(r["level"]), F.lit(r["code"])]
+    return df.withColumns({f"{c}{suffix}": (F.element_at(F.create_map(*m), F.col(c).cast("string")) if m
+                                            else F.lit(None)).cast("int") for c, m in maps.items()})
+
+
+def _join_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str) -> DataFrame:
+    out = df
+    for c in cols:
+        t = codes.where(F.col("column_name") == c).select(
+            F.col("level").alias(f"_lvl_{c}"), F.col("code").alias(f"{c}{suffix}"))
+        out = out.join(t, F.col(c).cast("string") == F.col(f"_lvl_{c}"), "left").drop(f"_lvl_{c}")
+    return out
 
 
 def label_codes(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
@@ -98,13 +128,7 @@ def label_codes(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> Da
             exprs[f"{c}{suffix}"] = (F.element_at(m, F.col(c).cast("string")).cast("int")
                                      if m is not None else F.lit(None).cast("int"))
         return df.withColumns(exprs)
-    codes = _code_tables(df, cols)
-    out = df
-    for c in cols:
-        t = codes.where(F.col("column_name") == c).select(
-            F.col("level").alias(f"_lvl_{c}"), F.col("code").alias(f"{c}{suffix}"))
-        out = out.join(t, F.col(c).cast("string") == F.col(f"_lvl_{c}"), "left").drop(f"_lvl_{c}")
-    return out
+    return _join_codes(df, code_table(df, cols), cols, suffix)
 
 
 def one_hot(df: DataFrame, col: str, out: str) -> DataFrame:

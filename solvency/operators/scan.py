@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import session
+
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
@@ -165,3 +167,21 @@ def chunked_row_number(df: DataFrame, partition_by: Sequence[str], order_col: st
                            F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_before"))
     return d.join(chunks, [*partition_by, "_chunk"], "left").withColumn(
         out, (F.col("_before") + F.col("_local")).cast("long")).select(*original, out)
+
+
+def global_positions(df: DataFrame, order_by: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the position, from 0, of each row in the order of ``order_by`` over the whole table.
+
+    Rows are dealt into sorted ranges, one per task, and the number of rows in
+    the ranges before is added.  Rows that are equal in ``order_by`` stand next to
+    each other in any order.
+    """
+    ranges = session.materialize(
+        df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        .withColumn("_place", F.monotonically_increasing_id()), "sorted_ranges")
+    ranges = ranges.withColumns({"_range": F.shiftright("_place", 33),
+                                 "_place": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(_UNB, -1))  # one row per range
+    offsets = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    return ranges.join(offsets, "_range").select(*df.columns, (F.col("_before") + F.col("_place")).alias(out))

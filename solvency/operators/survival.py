@@ -673,6 +673,26 @@ def default_probabilities(scored: DataFrame, baseline: DataFrame,
         F.when(s_now > 0, 1.0 - s_later / s_now).alias("default_probability"))
 
 
+def probability_within(scored: DataFrame, baseline: DataFrame, age: str, horizon: str) -> DataFrame:
+    """Add ``default_probability``: that of an event within ``horizon`` years after ``age``.
+
+    It is null where the age, the horizon or ``partial_hazard`` is null, the age is not
+    positive, or survival to the age is 0.  The baseline is looked up once per
+    distinct time; before its first duration the hazard is 0.
+    """
+    later = F.col(age) + F.col(horizon).cast("double")
+    times = scored.select(F.explode(F.array(F.col(age).cast("double"), later)).alias("_t")).where("_t is not null")
+    hazards = asof_values(times, "_t", baseline, "duration", "cumulative_hazard").withColumn(
+        "cumulative_hazard", F.coalesce("cumulative_hazard", F.lit(0.0)))
+    found = scored.withColumns({"_at_now": F.col(age).cast("double"), "_at_later": later})
+    for c in ("now", "later"):
+        found = found.join(hazards.select(F.col("_t").alias(f"_at_{c}"), F.col("cumulative_hazard").alias(f"_h_{c}")),
+                           f"_at_{c}", "left")
+    s_now, s_later = (F.exp(-F.col(f"_h_{c}") * F.col("partial_hazard")) for c in ("now", "later"))
+    return found.select(*scored.columns, F.when((F.col(age) > 0) & (s_now > 0), 1.0 - s_later / s_now)
+                        .alias("default_probability"))
+
+
 def cumulative_hazard_at(baseline: DataFrame, ages: Sequence[float]) -> dict[float, float]:
     """H0 at each age: the cumulative hazard at the largest duration <= age, else 0."""
     row = baseline.agg(*[F.max_by("cumulative_hazard", F.when(F.col("duration") <= F.lit(float(a)),

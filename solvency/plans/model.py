@@ -227,12 +227,6 @@ def cox_assumption_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "fails", F.least("p_rank", "p_km") <= F.lit(0.05))
 
 
-def _survival_lookup(baseline: DataFrame, times: DataFrame, key: str) -> DataFrame:
-    """(key, H0 at key) for the distinct times; 0 before the first duration."""
-    h = survival.asof_values(times, key, baseline, "duration", "cumulative_hazard")
-    return h.withColumn("cumulative_hazard", F.coalesce("cumulative_hazard", F.lit(0.0)))
-
-
 def default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of default within 1, 3 and 5 years given the company's current age."""
     s = scored_rows(spark, data_dir).select("row_id", "duration", "partial_hazard")
@@ -278,20 +272,8 @@ def rating_request_default_probability(spark: SparkSession, data_dir: str) -> Da
         founded.withColumnRenamed("row_id", "source_row_id"), "source_row_id", "left")
     age = dates.round_up_from_half(dates.age_years("founded_on", F.col("as_of")))
     j = j.withColumn("age", F.when(F.col("source_row_id").isNotNull(), age))
-    j = j.withColumn("_t_later", F.col("age") + F.col("horizon_years").cast("double"))
-    times = j.select(F.col("age").alias("t")).unionByName(j.select(F.col("_t_later").alias("t"))) \
-        .where(F.col("t").isNotNull())
-    H = _survival_lookup(base, times, "t")
-    j = j.join(H.select(F.col("t").alias("age"), F.col("cumulative_hazard").alias("_h_now")),
-               "age", "left") \
-        .join(H.select(F.col("t").alias("_t_later"), F.col("cumulative_hazard").alias("_h_later")),
-              "_t_later", "left")
-    s_now = F.exp(-F.col("_h_now") * F.col("partial_hazard"))
-    s_later = F.exp(-F.col("_h_later") * F.col("partial_hazard"))
-    ok = (F.col("source_row_id").isNotNull() & F.col("horizon_years").isNotNull()
-          & (F.col("age") > 0) & (s_now > 0))
-    out = j.select("request_id", "company_id", "as_of", "horizon_years", "source_row_id", "age",
-                   F.when(ok, 1.0 - s_later / s_now).alias("default_probability"))
+    out = survival.probability_within(j, base, "age", "horizon_years").select(
+        "request_id", "company_id", "as_of", "horizon_years", "source_row_id", "age", "default_probability")
     return session.materialize(out, "answered_requests")
 
 
