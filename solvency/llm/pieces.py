@@ -19,7 +19,7 @@ _RUNS = re.compile(f" ?[A-Za-z]++(?=[{SPACES}{SIGNS}])| ?[^{SPACES}]+"
 _CUT = re.compile(f"(?<=[^{SPACES}]) (?=[^{SPACES}])")
 PART_CHARS = 1 << 18
 GROUP_CHARS = 1 << 20
-CACHED_CHARS = 1 << 22
+CACHED_CHARS = 1 << 21
 
 
 def parts(text: str) -> Iterator[str]:

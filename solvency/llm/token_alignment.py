@@ -18,9 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,11 @@ from solvency import session
 from solvency.llm.pieces import SPACES
 
 #: Bytes of text aligned at once, and links after which a task starts a new chunk.
-BATCH_BYTES = 1 << 19
+BATCH_BYTES = 1 << 20
 CHUNK_LINKS = 1 << 22
 #: Characters of distinct runs whose ids a task remembers.
-KNOWN_CHARS = 3 << 20
+KNOWN_CHARS = 1 << 22
+IDS = pa.list_(pa.int32())
 #: Runs start with a blank between two words; white space at the text's end stays with its last word.
 _RUNS = re.compile(f" [{SPACES}]*+[^{SPACES}]*+(?:[{SPACES.replace(' ', '')}][{SPACES}]*+[^{SPACES}]*+)*+"
                    f"(?:[{SPACES}]++\\Z)?")
@@ -85,10 +86,10 @@ class TokenizerPair:
                                  ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")) for sign in signs
                                  for i in range(n)], pa.large_binary())
 
-    def encode(self, runs: list[str]) -> tuple[list[bytes], list[bytes]]:
-        """Ids of A and of B (32-bit integers) of texts that start with a blank."""
-        a = [array("i", x.ids).tobytes() for x in self._a.encode_batch_fast(runs, add_special_tokens=False)]
-        return a, [array("i", x).tobytes() for x in self._b.encode([r[1:] for r in runs], num_threads=1)]
+    def encode(self, runs: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
+        """Ids of A and of B of texts that start with a blank."""
+        a = [x.ids for x in self._a.encode_batch_fast(runs, add_special_tokens=False)]
+        return pa.array(a, IDS), pa.array(self._b.encode([r[1:] for r in runs], num_threads=1), IDS)
 
 
 _pairs: dict[tuple[str, bytes], TokenizerPair] = {}
@@ -101,37 +102,47 @@ def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
     return _pairs[byte_level, pieces]
 
 
-def id_lists(pair: TokenizerPair, texts: list[str | None],
-             known: tuple[dict[str, bytes], dict[str, bytes]]) -> tuple[pa.ListArray, pa.ListArray]:
-    """Ids of A and B of each text, none where the bytes of either side's tokens differ from the text.
-
-    ``known`` remembers the ids of runs between calls, for A and for B.
-    """
+class KnownRuns:
+    """Ids of A and B of the runs that a task has met, so that each is encoded once."""
+
+    def __init__(self, pair: TokenizerPair):
+        self._pair = pair
+        self._places: dict[str, int] = {}
+        self._sides = [pa.array([], IDS)] * 2
+        self._chars = 0
+
+    def ids(self, runs: list[str]) -> list[pa.ListArray]:
+        """Ids of A and ids of B of each run."""
+        distinct = set(runs)
+        new = list(distinct.difference(self._places))
+        if self._chars > KNOWN_CHARS:  # what these runs use again stays known
+            kept = list(distinct.difference(new))
+            places = pa.array([self._places[r] for r in kept], pa.int64())
+            self._sides = [pc.take(side, places) for side in self._sides]
+            self._places = dict(zip(kept, range(len(kept))))
+            self._chars = sum(map(len, kept))
+        self._sides = [pa.concat_arrays(both) for both in zip(self._sides, self._pair.encode(new))]
+        self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
+        self._chars += sum(map(len, new))
+        places = pa.array(np.fromiter(map(self._places.__getitem__, runs), np.int64, len(runs)))
+        return [pc.take(side, places) for side in self._sides]
+
+
+def id_lists(pair: TokenizerPair, texts: list[str | None], known: KnownRuns) -> list[pa.ListArray]:
+    """Ids of A and B of each text, none where the bytes of either side's tokens differ from the text."""
     wholes = [f" {t}" if t else "" for t in texts]
     runs = [_RUNS.findall(t) if pair.cut else [t] for t in wholes]
-    distinct = set().union(*runs)
-    new = list(distinct.difference(known[0]))
-    if sum(map(len, known[0])) > KNOWN_CHARS:  # what these texts use again stays known
-        for side in known:
-            kept = {r: side[r] for r in distinct.difference(new)}
-            side.clear()
-            side.update(kept)
-    for side, ids in zip(known, pair.encode(new)):
-        side.update(zip(new, ids))
-    sides = [[b"".join([side[r] for r in some]) for some in runs] for side in known]
+    ends = np.cumsum([0, *map(len, runs)])
+    lists = [pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[ends]), ids.values)
+             for ids in known.ids(list(chain.from_iterable(runs)))]
     same = [True] * len(texts)
-    for data, token_bytes in zip(sides, (pair.a_bytes, pair.b_bytes)):
-        ids = _as_lists(data)
+    for ids, token_bytes in zip(lists, (pair.a_bytes, pair.b_bytes)):
         places, written = _joined(token_bytes, ids.values)
         cuts = places[ids.offsets.to_numpy()].tolist()
         same = [ok and written[s:e] == t.encode() for ok, s, e, t in zip(same, cuts, cuts[1:], wholes)]
-    a, b = (_as_lists([x if ok else b"" for x, ok in zip(data, same)]) for data in sides)
-    return a, b
-
-
-def _as_lists(data: list[bytes]) -> pa.ListArray:
-    ends = np.cumsum([0, *(len(x) // 4 for x in data)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(data), np.int32)))
+    if not all(same):
+        lists = [pc.if_else(pa.array(same), ids, pa.scalar([], IDS)) for ids in lists]
+    return lists
 
 
 def _joined(table: pa.Array, codes: pa.Array) -> tuple[np.ndarray, memoryview]:
@@ -194,7 +205,8 @@ _ROW = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links lon
 def _aligned(byte_level: str, pieces: bytes):
     """Rows of documents with their links, and rows of pairs with their documents, chunk by chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, known = tokenizer_pair(byte_level, pieces), ({}, {})
+        pair = tokenizer_pair(byte_level, pieces)
+        known = KnownRuns(pair)
         schema = pa.schema([(f.split()[0], {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
                              [f.split()[1]]) for f in _ROW.split(", ")])
         chunk, links, counts = TaskContext.get().partitionId() << 32, 0, []
