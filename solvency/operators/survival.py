@@ -545,111 +545,6 @@ def ph_tests(residuals: DataFrame, km: DataFrame, fit: CoxFit, row_id: str = "ro
                                       "p double")
 
 
-# Most distinct durations whose baseline is shipped to executors as arrays.
-MAX_BROADCAST_DURATIONS = 2_000_000
-
-
-def _lifetime_batches(t: np.ndarray, H: np.ndarray):
-    """A mapInPandas function: trapezoid area under exp(-H * ph) over the duration grid."""
-    m = len(t)
-    if m >= 2:
-        dt = np.diff(t)
-        c = np.zeros(m)
-        c[:-1] += dt / 2.0
-        c[1:] += dt / 2.0
-    else:
-        c = np.zeros(m)
-    chunk = max(1, 4_000_000 // max(m, 1))
-
-    def run(batches):
-        for pdf in batches:
-            ph = pdf["partial_hazard"].to_numpy(float)
-            out = np.empty(len(ph))
-            for s in range(0, len(ph), chunk):
-                block = ph[s:s + chunk]
-                out[s:s + chunk] = np.exp(-np.outer(block, H)) @ c
-            yield pd_frame(partial_hazard=ph, expected_lifetime=out)
-    return run
-
-
-def pd_frame(**cols):
-    import pandas as pd
-    return pd.DataFrame(cols)
-
-
-def _lifetime_block(edges: dict[int, tuple[float | None, float | None]]):
-    """cogroup function: one duration block's share of every score's trapezoid area."""
-    def run(grid, scores):
-        import pandas as pd
-        if not len(grid) or not len(scores):
-            return pd.DataFrame({"partial_hazard": pd.Series(dtype=float),
-                                 "part": pd.Series(dtype=float)})
-        b = int(grid["_blk"].iloc[0])
-        grid = grid.sort_values("duration")
-        t = grid["duration"].to_numpy(float)
-        H = grid["cumulative_hazard"].to_numpy(float)
-        prev_t, next_t = edges.get(b, (None, None))
-        left = np.r_[t[0] if prev_t is None else prev_t, t[:-1]]
-        right = np.r_[t[1:], t[-1] if next_t is None else next_t]
-        c = (right - left) / 2.0
-        if prev_t is None:
-            c[0] = (right[0] - t[0]) / 2.0
-        if next_t is None:
-            c[-1] = (t[-1] - left[-1]) / 2.0
-        if len(t) == 1 and prev_t is None and next_t is None:
-            c[:] = 0.0
-        ph = scores["partial_hazard"].to_numpy(float)
-        chunk = max(1, 4_000_000 // len(t))
-        out = np.empty(len(ph))
-        for s in range(0, len(ph), chunk):
-            out[s:s + chunk] = np.exp(-np.outer(ph[s:s + chunk], H)) @ c
-        return pd.DataFrame({"partial_hazard": ph, "part": out})
-    return run
-
-
-def _lifetimes_by_blocks(distinct: DataFrame, baseline: DataFrame, m: int) -> DataFrame:
-    """Distributed trapezoid areas when the duration grid is too large to broadcast."""
-    n_blocks = max(2, math.ceil(m / (MAX_BROADCAST_DURATIONS // 4)))
-    bounds = scan.block_boundaries(baseline, "duration", n_blocks)
-    grid = baseline.select("duration", "cumulative_hazard").withColumn(
-        "_blk", scan.block_of("duration", bounds))
-    spans = {r["_blk"]: (r["lo"], r["hi"]) for r in grid.groupBy("_blk").agg(
-        F.min("duration").alias("lo"), F.max("duration").alias("hi")).collect()}
-    order = sorted(spans)
-    edges = {b: (spans[order[i - 1]][1] if i > 0 else None,
-                 spans[order[i + 1]][0] if i + 1 < len(order) else None)
-             for i, b in enumerate(order)}
-    blocks = F.array(*[F.lit(b) for b in order])
-    scores = distinct.withColumn("_blk", F.explode(blocks))
-    parts = grid.groupBy("_blk").cogroup(scores.groupBy("_blk")).applyInPandas(
-        _lifetime_block(edges), "partial_hazard double, part double")
-    return parts.groupBy("partial_hazard").agg(F.sum("part").alias("expected_lifetime"))
-
-
-def expected_lifetimes(scored: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add ``expected_lifetime``: the trapezoid area under each row's survival curve.
-
-    The curve is exp(-H0(t) * partial_hazard) over the baseline's distinct
-    durations, from the first to the last.  It is evaluated once per distinct
-    partial hazard and joined back to the rows.  A grid below
-    MAX_BROADCAST_DURATIONS is shipped to the tasks; a larger one is split
-    into duration blocks, each paired with the distinct scores in its own task.
-    """
-    spark = scored.sparkSession
-    session.ship_package(spark)
-    m = baseline.count()
-    distinct = scored.select("partial_hazard").distinct()
-    if m > MAX_BROADCAST_DURATIONS:
-        lifetimes = _lifetimes_by_blocks(distinct, baseline, m)
-    else:
-        grid = baseline.select("duration", "cumulative_hazard").orderBy("duration").toPandas()
-        t = grid["duration"].to_numpy(float)
-        H = grid["cumulative_hazard"].to_numpy(float)
-        lifetimes = distinct.mapInPandas(_lifetime_batches(t, H),
-                                         "partial_hazard double, expected_lifetime double")
-    return scored.join(lifetimes, "partial_hazard", "left")
-
-
 def default_probabilities(scored: DataFrame, baseline: DataFrame,
                           horizons: Sequence[int]) -> DataFrame:
     """Each row of ``scored`` once per horizon, with the probability of an event within it.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions import dates
-from ..operators import cleaning, concordance, scan, survival
+from ..operators import cleaning, concordance, lifetimes, scan, survival
 from ..schema import COVARIATES
 from . import features, panel
 
@@ -175,7 +175,7 @@ def cox_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survival.expected_lifetimes(scored_rows(spark, data_dir), full_baseline(spark, data_dir))
+    return lifetimes.expected_lifetimes(scored_rows(spark, data_dir), full_baseline(spark, data_dir))
 
 
 def cox_expected_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def riskiest_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = train_fit(spark, data_dir)
     base = survival.baseline_hazard(train_rows(spark, data_dir), fit)
     scored = survival.risk_scores(test_rows(spark, data_dir), fit)
-    return _top_k(survival.expected_lifetimes(scored, base))
+    return _top_k(lifetimes.expected_lifetimes(scored, base))
 
 
 def survival_frame_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from solvency.operators import concordance, survival
+from solvency.operators import concordance, lifetimes, survival
 from solvency.plans import model, model_sql
 from tests.frames import assert_same_rows, duck
 
@@ -53,7 +53,7 @@ def test_baseline_and_predictions_golden(leukaemia, leukaemia_fit):
     assert abs(h0[1.0] - 0.035934) < 1e-6 and abs(h0[10.0] - 0.463511) < 1e-6
     assert abs(h0[23.0] - 1.644394) < 1e-6
     scored = survival.risk_scores(leukaemia, leukaemia_fit)
-    life = survival.expected_lifetimes(scored, base).groupBy("x").agg(
+    life = lifetimes.expected_lifetimes(scored, base).groupBy("x").agg(
         F.first("expected_lifetime").alias("e"), F.first("partial_hazard").alias("ph"))
     got = {r.x: r for r in life.collect()}
     assert abs(got[0.0].e - 22.439584) < 1e-5 and abs(got[1.0].e - 7.938258) < 1e-5
@@ -192,15 +192,21 @@ def test_estimators(spark, leukaemia):
     assert sum(r["count"] for r in counts) == leukaemia.count() and len(counts) >= 3
 
 
-def test_blocked_lifetimes_equal_broadcast(spark, leukaemia, leukaemia_fit, monkeypatch):
-    base = survival.baseline_hazard(leukaemia, leukaemia_fit)
-    scored = survival.risk_scores(leukaemia, leukaemia_fit)
-    small = survival.expected_lifetimes(scored, base).select("row_id", "expected_lifetime")
-    monkeypatch.setattr(survival, "MAX_BROADCAST_DURATIONS", 8)
-    blocked = survival.expected_lifetimes(scored, base).select("row_id", "expected_lifetime")
-    a = {r.row_id: r.expected_lifetime for r in small.collect()}
-    b = {r.row_id: r.expected_lifetime for r in blocked.collect()}
-    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+@pytest.mark.parametrize("block_durations", [3, 500_000])
+def test_lifetimes_equal_the_direct_sum(spark, block_durations, monkeypatch):
+    monkeypatch.setattr(lifetimes, "BLOCK_DURATIONS", block_durations)
+    t = np.cumsum(np.random.default_rng(3).random(40)) + 1
+    h = np.cumsum(np.random.default_rng(4).random(40)) * 0.02
+    base = spark.createDataFrame(list(zip(t.tolist(), h.tolist())), "duration double, cumulative_hazard double")
+    hazards = np.exp(np.linspace(-12, 9, 500))
+    scored = spark.createDataFrame([(float(x),) for x in hazards] + [(None,)], "partial_hazard double")
+    found = {r.partial_hazard: r.expected_lifetime for r in lifetimes.expected_lifetimes(scored, base).collect()}
+    assert found.pop(None) is None and len(found) == 500
+    for x, area in found.items():
+        assert abs(area - np.trapezoid(np.exp(-h * x), t)) < 1e-11
+    one = base.limit(1)
+    assert {r.expected_lifetime for r in lifetimes.expected_lifetimes(scored.limit(3), one).collect()} == {0.0}
+    assert lifetimes.expected_lifetimes(scored.where("partial_hazard < 0"), base).collect() == []
 
 
 def test_fit_with_several_duration_blocks(leukaemia):
