@@ -72,7 +72,8 @@ def default_ratio_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate per fiscal year, one statement per company and year."""
-    last = panel.last_row_per_company_year(spark, data_dir)
+    statements = panel.typed_panel(spark, data_dir).select("company_id", "fiscal_year", "row_id", "is_default")
+    last = cleaning.last_row_per_key(statements, ["company_id", "fiscal_year"], ["row_id"])
     return last.groupBy("fiscal_year").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count_if(F.col("is_default") == 1).alias("defaults")).withColumn(
