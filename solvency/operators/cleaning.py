@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
 from ..functions.labels import LABEL_FIXES, replace_exact
 from ..functions.numeric import null_if_zero
 from ..schema import IMPUTED_AMOUNTS
@@ -95,15 +97,36 @@ def entities_where(df: DataFrame, cond: Column, entity: str = "company_id") -> D
     return df.join(hits, entity, "left_semi")
 
 
+def key_shares(df: DataFrame, key: str, tasks: int) -> dict:
+    """In how many parts to join the rows of each key that fills more than one task of ``tasks``.
+
+    Such keys are fewer than ``tasks``, whatever the size of the table.
+    """
+    counts = session.materialize(df.where(F.col(key).isNotNull()).groupBy(key).count(), "key_counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col("count") * tasks > total).collect()
+    return {r[key]: math.ceil(r["count"] * tasks / total) for r in hot}
+
+
 def flagged_history(df: DataFrame, cond: Column, flag_cols: dict[str, str],
                     history_cols: Sequence[str], entity: str = "company_id") -> DataFrame:
     """The entity's whole history once per flagged row.
 
     ``flag_cols`` maps output names to columns of the flagged row; the history
-    rows keep ``history_cols``.
+    rows keep ``history_cols``.  The history of a very large entity is dealt into
+    parts and its flagged rows are copied to each, so that many tasks join it.
+    Rows without an entity have no history.
     """
-    flags = df.where(cond).select(F.col(entity).alias("_entity"),
-                                  *[F.col(src).alias(dst) for dst, src in flag_cols.items()])
-    hist = df.select(*history_cols)
-    return flags.join(hist, flags["_entity"] == hist[entity], "inner") \
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = key_shares(df, entity, tasks)
+    parts = F.lit(1)
+    if shares:
+        known = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
+        parts = F.coalesce(F.element_at(known, F.col(entity)), F.lit(1))
+    flags = df.where(cond).select(
+        F.col(entity).alias("_entity"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("_flag_part"),
+        *[F.col(src).alias(dst) for dst, src in flag_cols.items()])
+    hist = df.select(*history_cols, F.col(entity).alias("_owner"),
+                     F.pmod(F.xxhash64(*history_cols), parts).cast("int").alias("_part"))
+    return flags.join(hist, (F.col("_entity") == F.col("_owner")) & (F.col("_flag_part") == F.col("_part"))) \
         .select(*flag_cols.keys(), *history_cols)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,18 +154,12 @@ def one_hot(df: DataFrame, col: str, out: str) -> DataFrame:
 
 # --- weight of evidence -----------------------------------------------------
 
-def woe_levels(df: DataFrame, features: Sequence[str], target: str,
-               null_is_level: dict[str, bool]) -> DataFrame:
-    """(feature, level, events, non_events, woe, iv) per level of each feature.
+# Bits of the filter of levels seen among events, for each feature (32 kB).
+FILTER_BITS = 1 << 18
 
-    A NULL is a level of its own where ``null_is_level`` says so (texts), and
-    belongs to no level otherwise (numbers), its rows staying in the totals.
-    Positive WoE means riskier; a level without events or non-events has
-    ``woe = NULL`` and ``iv = 0``.
-    """
-    totals = df.agg(F.count_if(F.col(target) == 1).alias("E"),
-                    F.count_if(F.col(target) == 0).alias("N")).first()
-    E, N = int(totals["E"]), int(totals["N"])
+
+def _level_rows(df: DataFrame, features: Sequence[str], target: str, null_is_level: dict[str, bool]) -> DataFrame:
+    """(_t, position, feature, level) per row and feature, without nulls that are no level."""
     parts = []
     for f in features:
         lvl = F.col(f)
@@ -172,9 +168,13 @@ def woe_levels(df: DataFrame, features: Sequence[str], target: str,
             lvl = lvl + F.lit(0.0)
         parts.append(F.struct(F.lit(f).alias("feature"), lvl.cast("string").alias("level"),
                               F.lit(bool(null_is_level.get(f, False))).alias("null_level")))
-    long = df.select(F.col(target).alias("_t"), F.explode(F.array(*parts)).alias("r")) \
-        .select("_t", "r.*")
-    long = long.where(F.col("level").isNotNull() | F.col("null_level"))
+    long = df.select(F.col(target).alias("_t"), F.posexplode(F.array(*parts)).alias("position", "r")) \
+        .select("_t", "position", "r.*")
+    return long.where(F.col("level").isNotNull() | F.col("null_level")).drop("null_level")
+
+
+def _score_levels(long: DataFrame, E: int, N: int) -> DataFrame:
+    """Counts, WoE and IV share of each level, given the numbers of events and non-events."""
     g = long.groupBy("feature", "level").agg(
         F.count_if(F.col("_t") == 1).alias("events"),
         F.count_if(F.col("_t") == 0).alias("non_events"))
@@ -186,7 +186,51 @@ def woe_levels(df: DataFrame, features: Sequence[str], target: str,
         "iv", F.when(ok, (pe - pn) * F.col("woe")).otherwise(F.lit(0.0)))
 
 
+def woe_levels(df: DataFrame, features: Sequence[str], target: str,
+               null_is_level: dict[str, bool]) -> DataFrame:
+    """(feature, level, events, non_events, woe, iv) per level of each feature.
+
+    A NULL is a level of its own where ``null_is_level`` says so (texts), and
+    belongs to no level otherwise (numbers), its rows staying in the totals.
+    Positive WoE means riskier; a level without events or non-events has
+    ``woe = NULL`` and ``iv = 0``.
+    """
+    totals = df.agg(F.count_if(F.col(target) == 1).alias("E"),
+                    F.count_if(F.col(target) == 0).alias("N")).first()
+    return _score_levels(_level_rows(df, features, target, null_is_level), int(totals["E"]), int(totals["N"]))
+
+
 def information_values(woe: DataFrame) -> DataFrame:
     """Sum of level IVs per feature, with the number of levels."""
     return woe.groupBy("feature").agg(F.count(F.lit(1)).alias("levels"),
                                       F.sum("iv").alias("iv"))
+
+
+def ranking_values(df: DataFrame, features: Sequence[str], target: str,
+                   null_is_level: dict[str, bool], filter_bits: int = FILTER_BITS) -> DataFrame:
+    """(feature, iv) of every feature with a level: the sums of ``woe_levels``, without all its levels.
+
+    A level without events adds nothing, so a filter of the levels seen among
+    events drops most levels of keys and amounts before they are shuffled.  The
+    filter has ``filter_bits`` bits per feature at any size of the table; levels
+    that share a bit with one of an event only cost their shuffle.
+    """
+    long = _level_rows(df, features, target, null_is_level)
+    bit = F.col("position") * F.lit(filter_bits) + F.pmod(F.xxhash64("level"), F.lit(filter_bits))
+    long = long.withColumns({"_word": F.shiftright(bit, 6).cast("int"), "_bit": bit.bitwiseAND(63).cast("int")})
+    seen = long.where(F.col("_t") == 1).groupBy("_word").agg(
+        F.expr("bit_or(shiftleft(1L, _bit))").alias("bits")).toPandas()
+    words = np.zeros(-(-len(features) * filter_bits // 64), np.int64)
+    words[seen["_word"]] = seen["bits"]
+    membership = df.sparkSession.createDataFrame(pa.table({"words": pa.array([words])})).scalar()
+    may_score = F.getbit(F.element_at(membership, F.col("_word") + 1), F.col("_bit")) == 1
+
+    present = [(F.lit(True) if null_is_level.get(f, False) else F.count(f) > 0).alias(f"_has{i}")
+               for i, f in enumerate(features)]
+    totals = df.agg(F.count_if(F.col(target) == 1).alias("E"), F.count_if(F.col(target) == 0).alias("N"),
+                    F.count("*").alias("rows"), *present).first()
+    named = [(f,) for i, f in enumerate(features) if totals["rows"] and totals[f"_has{i}"]]
+    scored = _score_levels(long.where(may_score), int(totals["E"]), int(totals["N"])).groupBy("feature").agg(
+        F.sum("iv").alias("iv"))
+    return session.rows_frame(df.sparkSession, named, "feature string").join(scored, "feature", "left").select(
+        "feature", F.coalesce("iv", F.lit(0.0)).alias("iv"))

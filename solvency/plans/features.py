@@ -102,8 +102,7 @@ def information_values(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = coded.withColumn("age", panel.dates.age_years("founded_on", panel.AGE_AS_OF))
     feats = [c for c in PANEL_COLUMNS if c != "is_default"] + RATIO_COLUMNS + ["age"]
     null_level = {f: coded.schema[f].dataType.typeName() == "string" for f in feats}
-    woe = features.woe_levels(coded, feats, "is_default", null_level)
-    return features.information_values(woe).select("feature", "iv")
+    return features.ranking_values(coded, feats, "is_default", null_level)
 
 
 def bin_code_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,18 @@ def test_exact_quantiles_with_narrowing(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).cast("double").alias("x"))
     got = quantiles.order_statistics(df, {"x": {0, 1234, 4999}}, collect_limit=10)
     assert got == {("x", 0): 0.0, ("x", 1234): 1234.0, ("x", 4999): 4999.0}
+
+
+def test_ranking_values_equal_sums_over_all_levels(spark):
+    from solvency.operators import features as ops
+    df = spark.range(2000).select(
+        "id", (F.col("id") % 40 == 0).cast("int").alias("y"), (F.col("id") % 7).cast("double").alias("a"),
+        F.when(F.col("id") % 3 > 0, F.concat(F.lit("t"), F.col("id") % 11)).alias("b"),
+        F.lit(None).cast("int").alias("without_level"))
+    names, nulls = ["id", "a", "b", "without_level"], {"b": True}
+    expected = {r.feature: r.iv for r in ops.information_values(ops.woe_levels(df, names, "y", nulls)).collect()}
+    assert set(expected) == {"id", "a", "b"} and expected["id"] == 0
+    for bits in (64, ops.FILTER_BITS):  # in a small filter most levels share a bit
+        got = {r.feature: r.iv for r in ops.ranking_values(df, names, "y", nulls, bits).collect()}
+        assert got == pytest.approx(expected)
+    assert ops.ranking_values(df.where("id < 0"), names, "y", nulls).count() == 0
