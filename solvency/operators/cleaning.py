@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import session
 from ..functions.labels import LABEL_FIXES, replace_exact
 from ..functions.numeric import null_if_zero
 from ..schema import IMPUTED_AMOUNTS
-from .scan import carry_fill
+from .scan import carry_fill, key_shares
 
 # Rows per fill chunk.  Row ids are unique, so a chunk keyed by
 # (company, year, row_id div CHUNK_ROWS) never holds more rows than this,
@@ -45,8 +43,8 @@ def fill_from_history(
     Zero, NaN and NULL count as missing.  Rows of an entity are ordered by
     ``period`` then ``seq``; a missing value takes the nearest earlier present
     value whatever the gap, else (with ``backward``) the nearest later one.
-    The scan is chunked (see ``scan.carry_fill``), so one very large entity is
-    spread over many tasks.
+    Rows are shuffled once; the history of a very large entity is cut into runs
+    that are scanned by many tasks (see ``scan.carry_fill``).
     """
     d = zero_as_missing(df, cols)
     return carry_fill(
@@ -97,17 +95,6 @@ def entities_where(df: DataFrame, cond: Column, entity: str = "company_id") -> D
     return df.join(hits, entity, "left_semi")
 
 
-def key_shares(df: DataFrame, key: str, tasks: int) -> dict:
-    """In how many parts to join the rows of each key that fills more than one task of ``tasks``.
-
-    Such keys are fewer than ``tasks``, whatever the size of the table.
-    """
-    counts = session.materialize(df.where(F.col(key).isNotNull()).groupBy(key).count(), "key_counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    hot = counts.where(F.col("count") * tasks > total).collect()
-    return {r[key]: math.ceil(r["count"] * tasks / total) for r in hot}
-
-
 def flagged_history(df: DataFrame, cond: Column, flag_cols: dict[str, str],
                     history_cols: Sequence[str], entity: str = "company_id") -> DataFrame:
     """The entity's whole history once per flagged row.

@@ -212,7 +212,7 @@ def ranking_values(df: DataFrame, features: Sequence[str], target: str,
 
     A level without events adds nothing, so a filter of the levels seen among
     events drops most levels of keys and amounts before they are shuffled.  The
-    filter has ``filter_bits`` bits per feature at any size of the table; levels
+    filter has ``filter_bits`` bits (a multiple of 64) per feature at any size of the table; levels
     that share a bit with one of an event only cost their shuffle.
     """
     long = _level_rows(df, features, target, null_is_level)
@@ -225,11 +225,12 @@ def ranking_values(df: DataFrame, features: Sequence[str], target: str,
     membership = df.sparkSession.createDataFrame(pa.table({"words": pa.array([words])})).scalar()
     may_score = F.getbit(F.element_at(membership, F.col("_word") + 1), F.col("_bit")) == 1
 
-    present = [(F.lit(True) if null_is_level.get(f, False) else F.count(f) > 0).alias(f"_has{i}")
-               for i, f in enumerate(features)]
+    # A feature without a level among events may still have one elsewhere.
+    found = {features[w * 64 // filter_bits] for w in seen["_word"]}
+    unseen = [f for f in features if f not in found]
     totals = df.agg(F.count_if(F.col(target) == 1).alias("E"), F.count_if(F.col(target) == 0).alias("N"),
-                    F.count("*").alias("rows"), *present).first()
-    named = [(f,) for i, f in enumerate(features) if totals["rows"] and totals[f"_has{i}"]]
+                    *[F.count("*" if null_is_level.get(f, False) else f).alias(f"_rows_{f}") for f in unseen]).first()
+    named = [(f,) for f in features if f in found or totals[f"_rows_{f}"]]
     scored = _score_levels(long.where(may_score), int(totals["E"]), int(totals["N"])).groupBy("feature").agg(
         F.sum("iv").alias("iv"))
     return session.rows_frame(df.sparkSession, named, "feature string").join(scored, "feature", "left").select(

@@ -2,7 +2,7 @@
 
 A window partitioned by an entity puts each entity in one task, so a single
 entity holding a large share of the rows would serialise the job.  The scans
-here cut every ordered sequence into bounded *chunks* -- contiguous runs in the
+here cut long ordered sequences into bounded *chunks* -- contiguous runs in the
 scan order -- scan each chunk in its own task, reduce each chunk to one summary
 row, scan the (much smaller) chunk table, and join the carried value back to
 the rows of each chunk.  Only the chunk table is ordered per entity.
@@ -26,6 +26,17 @@ def _names(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def key_shares(df: DataFrame, key: str, tasks: int) -> dict:
+    """How many tasks the rows of each key would fill, for keys that fill more than one of ``tasks``.
+
+    Such keys are fewer than ``tasks``, whatever the size of the table.
+    """
+    keyed = df.select(key).where(F.col(key).isNotNull())
+    total = keyed.count()
+    hot = keyed.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") * tasks > total).collect()
+    return {r[key]: math.ceil(r["_rows"] * tasks / total) for r in hot}
+
+
 def carry_fill(
     df: DataFrame,
     cols: Sequence[str],
@@ -36,43 +47,47 @@ def carry_fill(
 ) -> DataFrame:
     """Fill NULLs in ``cols`` from the nearest earlier non-NULL row of the same partition.
 
-    ``order_by`` must be a total order within a partition.  ``chunk_by`` are
-    expressions whose lexicographic order agrees with ``order_by`` (each chunk
-    is a contiguous run); they bound the rows any one task scans.  With
-    ``backward`` a value still missing is then taken from the nearest later row.
-    Present values never change.  Returns ``df``'s columns with ``cols`` filled.
+    ``order_by`` must be a total order within a partition.  With ``backward`` a
+    value still missing is then taken from the nearest later row.  Present values
+    never change; rows with NULL keys belong together.  Returns ``df``'s columns
+    with ``cols`` filled.
+
+    All rows are shuffled once, by ``partition_by``.  Only partitions too large for
+    one task (by ``key_shares`` of the first key; without keys, the whole table)
+    are cut into chunks, and what each chunk passes on comes from a table with one
+    row per chunk.  ``chunk_by`` are expressions without NULLs whose lexicographic order
+    agrees with ``order_by``.
     """
     original = df.columns
-    ck = [f"_chunk{i}" for i in range(len(chunk_by))]
-    part = list(partition_by) + ck
-    d = df.withColumns(dict(zip(ck, chunk_by)))
+    is_large = F.lit(True)
+    if partition_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        large = key_shares(df, partition_by[0], tasks)
+        is_large = F.col(partition_by[0]).isin(list(large)) if large else None
+    ck = [f"_chunk{i}" for i in range(len(chunk_by))] if is_large is not None else []
+    part = [*partition_by, *ck]
+    d = df.withColumns({c: F.when(is_large, e) for c, e in zip(ck, chunk_by)})
     w = Window.partitionBy(*part).orderBy(*order_by)
-    local = {f"_fwd_{c}": F.last(c, True).over(w.rowsBetween(_UNB, 0)) for c in cols}
-    if backward:
-        local.update({f"_bwd_{c}": F.first(c, True).over(w.rowsBetween(0, _UNF)) for c in cols})
-    d = d.withColumns(local)
+    filled = {c: [F.last(c, True).over(w.rowsBetween(_UNB, 0))] for c in cols}
+    later = {c: [F.first(c, True).over(w.rowsBetween(0, _UNF))] for c in cols} if backward else {}
+    if is_large is None:
+        return d.withColumns({c: F.coalesce(*filled[c], *later.get(c, [])) for c in cols}).select(*original)
 
     key = F.struct(*order_by)
-    aggs = [F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_last_{c}") for c in cols]
+    ends = {f"_last_{c}": F.max_by(c, F.when(F.col(c).isNotNull(), key)) for c in cols}
     if backward:
-        aggs += [F.min_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"_first_{c}") for c in cols]
-    chunks = d.groupBy(*part).agg(*aggs)
+        ends |= {f"_first_{c}": F.min_by(c, F.when(F.col(c).isNotNull(), key)) for c in cols}
     wc = Window.partitionBy(*partition_by).orderBy(*ck)
-    carried = [F.last(f"_last_{c}", True).over(wc.rowsBetween(_UNB, -1)).alias(f"_cin_{c}")
-               for c in cols]
+    passed = {f"_before_{c}": F.last(f"_last_{c}", True).over(wc.rowsBetween(_UNB, -1)) for c in cols}
     if backward:
-        carried += [F.first(f"_first_{c}", True).over(wc.rowsBetween(1, _UNF)).alias(f"_cout_{c}")
-                    for c in cols]
-    chunks = chunks.select(*part, *carried)
+        passed |= {f"_after_{c}": F.first(f"_first_{c}", True).over(wc.rowsBetween(1, _UNF)) for c in cols}
+    chunks = d.where(is_large).groupBy(*part).agg(
+        *[e.alias(n) for n, e in ends.items()]).select(*part, *[e.alias(n) for n, e in passed.items()])
 
-    joined = d.join(chunks, part, "left")
-    filled = {}
-    for c in cols:
-        parts = [F.col(f"_fwd_{c}"), F.col(f"_cin_{c}")]
-        if backward:
-            parts += [F.col(f"_bwd_{c}"), F.col(f"_cout_{c}")]
-        filled[c] = F.coalesce(*parts)
-    return joined.withColumns(filled).select(*original)
+    local = {f"_fwd_{c}": filled[c][0] for c in cols} | {f"_bwd_{c}": e[0] for c, e in later.items()}
+    joined = d.withColumns(local).join(chunks, part, "left")
+    steps = ["_fwd_", "_before_"] + (["_bwd_", "_after_"] if backward else [])
+    return joined.withColumns({c: F.coalesce(*[F.col(s + c) for s in steps]) for c in cols}).select(*original)
 
 
 def block_boundaries(df: DataFrame, col: str, n_blocks: int | None = None,
@@ -100,14 +115,14 @@ def block_of(col: str | Column, boundaries: Sequence[float]) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if not boundaries:
         return F.lit(0)
+    if len(boundaries) <= 16:  # plain comparisons stay in generated code
+        return sum((F.when(c >= float(b), 1).otherwise(0) for b in boundaries), F.lit(0))
     # Two short searches, first among every ``step``-th cut point and then among those after it.
-    step = math.isqrt(len(boundaries)) or 1
+    step = math.isqrt(len(boundaries))
 
     def reached(cuts: Column) -> Column:
         return F.size(F.filter(cuts, lambda b: b <= c))
 
-    if len(boundaries) <= 16:
-        return reached(_doubles(boundaries))
     before = reached(_doubles(boundaries[step - 1::step])) * step
     return before + reached(F.slice(_doubles(boundaries), before + 1, F.lit(step)))
 

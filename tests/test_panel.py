@@ -96,11 +96,11 @@ def test_small_flags_and_histories(spark):
 
 
 def test_history_of_a_hot_company_is_joined_in_parts(spark):
-    from solvency.operators import cleaning
+    from solvency.operators import cleaning, scan
     df = spark.range(400).select(
         F.col("id").alias("row_id"), F.when(F.col("id") < 300, 1).when(F.col("id") < 395, F.col("id")).alias("company_id"),
         (F.col("id") % 50 == 0).alias("flagged"))
-    assert cleaning.key_shares(df, "company_id", 8) == {1: 7}
+    assert scan.key_shares(df, "company_id", 8) == {1: 7}
     got = cleaning.flagged_history(df, F.col("flagged"), {"flag_row_id": "row_id"}, ["row_id", "company_id"])
     rows = [tuple(r) for r in df.collect()]
     assert sorted(tuple(r) for r in got.collect()) == sorted(

@@ -83,3 +83,26 @@ def test_asof_values_match_brute_force(spark):
     for (x,) in queries:
         below = [h for k, h in table if k <= x]
         assert got[x] == (below[-1] if below else None)
+
+
+def test_fill_of_a_hot_entity_and_of_rows_without_one(spark):
+    rnd = random.Random(3)
+    # made-up histories: entity 1 holds most rows, and some rows have no entity
+    rows = [(i, 1 if i < 300 else None if i < 320 else i % 90, 2000 + rnd.randint(0, 9),
+             float(i) if rnd.random() < 0.05 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "row_id long, e long, y int, v double")
+    assert list(scan.key_shares(df, "e", 8)) == [1]
+    ref = pd.DataFrame(rows, columns=["row_id", "e", "y", "v"]).sort_values(["y", "row_id"])
+    ref["v"] = ref.groupby("e", dropna=False)["v"].ffill()
+    ref["v"] = ref.groupby("e", dropna=False)["v"].bfill()
+    got = scan.carry_fill(df, ["v"], ["e"], ["y", "row_id"], [F.col("y"), F.floor(F.col("row_id") / 7)],
+                          backward=True).toPandas()
+    pd.testing.assert_series_equal(got.set_index("row_id")["v"].sort_index(),
+                                   ref.set_index("row_id")["v"].sort_index())
+
+
+def test_fill_without_hot_entities_shuffles_once(spark):
+    df = spark.range(1000).select(F.col("id").alias("row_id"), (F.col("id") % 100).alias("e"),
+                                  F.when(F.col("id") % 3 == 0, F.col("id")).alias("v"))
+    filled = scan.carry_fill(df, ["v"], ["e"], ["row_id"], [F.floor(F.col("row_id") / 7)], backward=True)
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
