@@ -158,15 +158,19 @@ def one_hot(df: DataFrame, col: str, out: str) -> DataFrame:
 FILTER_BITS = 1 << 18
 
 
+def _level_text(df: DataFrame, feature: str) -> Column:
+    """A feature's value as the text of its level; -0.0 and 0.0 are one level."""
+    value = F.col(feature)
+    if isinstance(df.schema[feature].dataType, (T.DoubleType, T.FloatType)):
+        value = value + F.lit(0.0)
+    return value.cast("string")
+
+
 def _level_rows(df: DataFrame, features: Sequence[str], target: str, null_is_level: dict[str, bool]) -> DataFrame:
     """(_t, position, feature, level) per row and feature, without nulls that are no level."""
     parts = []
     for f in features:
-        lvl = F.col(f)
-        dt = df.schema[f].dataType
-        if isinstance(dt, (T.DoubleType, T.FloatType)):
-            lvl = lvl + F.lit(0.0)
-        parts.append(F.struct(F.lit(f).alias("feature"), lvl.cast("string").alias("level"),
+        parts.append(F.struct(F.lit(f).alias("feature"), _level_text(df, f).alias("level"),
                               F.lit(bool(null_is_level.get(f, False))).alias("null_level")))
     long = df.select(F.col(target).alias("_t"), F.posexplode(F.array(*parts)).alias("position", "r")) \
         .select("_t", "position", "r.*")
@@ -206,6 +210,20 @@ def information_values(woe: DataFrame) -> DataFrame:
                                       F.sum("iv").alias("iv"))
 
 
+def with_woe(df: DataFrame, woe: DataFrame, features: Sequence[str], suffix: str = "_woe") -> DataFrame:
+    """Add ``f + suffix`` for each feature: the weight of evidence of the row's level in ``woe_levels``.
+
+    It is 0 where the level has none or is unknown to ``woe``.
+    """
+    out = df
+    for f in features:
+        of_level = woe.where(F.col("feature") == f).select(
+            F.col("level").alias("_level"), F.coalesce("woe", F.lit(0.0)).alias("_woe"))
+        out = out.join(of_level, _level_text(df, f).eqNullSafe(F.col("_level")), "left").withColumn(
+            f"{f}{suffix}", F.coalesce("_woe", F.lit(0.0))).drop("_level", "_woe")
+    return out
+
+
 def ranking_values(df: DataFrame, features: Sequence[str], target: str,
                    null_is_level: dict[str, bool], filter_bits: int = FILTER_BITS) -> DataFrame:
     """(feature, iv) of every feature with a level: the sums of ``woe_levels``, without all its levels.

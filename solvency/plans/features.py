@@ -76,10 +76,12 @@ def category_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", *[f"{c}_code" for c in CATEGORY_FEATURES])
 
 
+WOE_FEATURES = CATEGORY_FEATURES + BIN_COLUMNS
+
+
 def _woe(spark: SparkSession, data_dir: str) -> DataFrame:
     p = with_bin_codes(spark, data_dir, panel.ratio_panel_table(spark, data_dir))
-    feats = CATEGORY_FEATURES + BIN_COLUMNS
-    return features.woe_levels(p, feats, "is_default", {f: f in CATEGORY_FEATURES for f in feats})
+    return features.woe_levels(p, WOE_FEATURES, "is_default", {f: f in CATEGORY_FEATURES for f in WOE_FEATURES})
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
