@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..schema import STATEMENT_COLUMNS
+from . import scan
+
+COMPANY_YEAR = ["company_id", "fiscal_year"]
+# What a statement says, without whose it is and when it was filed.
+CONTENT_COLUMNS = [c for c in STATEMENT_COLUMNS if c not in (*COMPANY_YEAR, "filed_at")]
+
 
 def filing_priority() -> Column:
     """Ordering key, smallest first: latest filing, then panel rows, then highest row id,
@@ -29,3 +36,30 @@ def latest_per_key(candidates: DataFrame, keys: Sequence[str] = ("company_id", "
     cols = candidates.columns
     best = F.min_by(F.struct(*[F.col(c) for c in cols]), filing_priority())
     return candidates.groupBy(*keys).agg(best.alias("_r")).select("_r.*").select(*cols)
+
+
+def statement_versions(candidates: DataFrame) -> DataFrame:
+    """Every version of each company-year's statement, with the period in which it was in force.
+
+    A filing is a new version when its content differs from the filing before it;
+    of several filings at one time the first by ``filing_priority`` counts.  A
+    version holds from ``valid_from`` until ``valid_to``, which is null for the last.
+    Candidates need a company, a year and a filing time.
+
+    Filings are numbered over the whole table and compared with the one numbered
+    before, so company-years with very many filings are spread over tasks too.
+    """
+    order = [*COMPANY_YEAR, "filed_at"]
+    filings = scan.global_positions(latest_per_key(candidates, order), order, "_place")
+    content = F.struct(*CONTENT_COLUMNS)
+    earlier = filings.select((F.col("_place") + 1).alias("_place"), *COMPANY_YEAR, content.alias("_earlier"))
+    changed = filings.join(earlier, ["_place", *COMPANY_YEAR], "left").where(
+        ~content.eqNullSafe(F.col("_earlier"))).select(*order, "source", *CONTENT_COLUMNS)
+
+    versions = scan.global_positions(changed, order, "_place")
+    following = versions.select((F.col("_place") - 1).alias("_place"), *COMPANY_YEAR,
+                                F.col("filed_at").alias("valid_to"))
+    first = versions.groupBy(*COMPANY_YEAR).agg(F.min("_place").alias("_first"))
+    return versions.join(following, ["_place", *COMPANY_YEAR], "left").join(first, COMPANY_YEAR).select(
+        *COMPANY_YEAR, (F.col("_place") - F.col("_first") + 1).cast("int").alias("version"),
+        F.col("filed_at").alias("valid_from"), "valid_to", "source", *CONTENT_COLUMNS)

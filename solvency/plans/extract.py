@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators.merge import latest_per_key
+from ..operators.merge import latest_per_key, statement_versions
 from ..schema import STATEMENT_COLUMNS
 from ..sources import extract, tables
 from . import panel
@@ -50,15 +50,19 @@ def panel_candidates(panel_rows: DataFrame) -> DataFrame:
                              F.lit(None).cast("int").alias("line_no"))
 
 
+def extract_candidates(extract_rows: DataFrame) -> DataFrame:
+    """Extract statements in the merged-table layout."""
+    return extract_rows.select(*STATEMENT_COLUMNS, F.lit("extract").alias("source"),
+                               F.lit(None).cast("long").alias("row_id"), "file_name", "line_no")
+
+
 def upsert_extract(current: DataFrame, extract_rows: DataFrame) -> DataFrame:
     """Upsert extract statements into a merged table: latest filing per company-year wins.
 
     ``current`` has the merged-table layout; running it again with the same
     extract rows on its own output changes nothing.
     """
-    e = extract_rows.select(*STATEMENT_COLUMNS, F.lit("extract").alias("source"),
-                            F.lit(None).cast("long").alias("row_id"), "file_name", "line_no")
-    return latest_per_key(current.unionByName(e))
+    return latest_per_key(current.unionByName(extract_candidates(extract_rows)))
 
 
 def merge_statements(panel_rows: DataFrame, extract_rows: DataFrame) -> DataFrame:
@@ -71,3 +75,14 @@ def merge_extract_into_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_statements(panel.typed_panel(spark, data_dir), parsed_extract(spark, data_dir))
     return session.memoized(spark, ("merged_panel", data_dir),
                             lambda: session.materialize(merged, "merged_panel"))
+
+
+def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each statement in panel and extract with its period of validity, written.
+
+    A past rating can be reproduced from the versions in force at its date.
+    """
+    candidates = panel_candidates(panel.typed_panel(spark, data_dir)).unionByName(
+        extract_candidates(parsed_extract(spark, data_dir)))
+    return session.memoized(spark, ("statement_history", data_dir), lambda: session.materialize(
+        statement_versions(candidates), "statement_history"))

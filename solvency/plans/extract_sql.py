@@ -81,16 +81,36 @@ PARSE_PANEL_EXTRACT_SQL = f"WITH {JUDGED_LINES_CTE} SELECT * FROM parsed"
 EXTRACT_QUARANTINE_SQL = f"""WITH {JUDGED_LINES_CTE}
 SELECT file_name, line_no, line, reason FROM judged WHERE kind = 'data' AND reason IS NOT NULL"""
 
-MERGE_EXTRACT_INTO_PANEL_SQL = f"""WITH {TYPED_PANEL_CTE}, {JUDGED_LINES_CTE},
-candidates AS (
+_CANDIDATES_CTE = f"""candidates AS (
   SELECT {", ".join(_FIELDS)}, 'panel' AS source, row_id, CAST(NULL AS VARCHAR) AS file_name,
          CAST(NULL AS INTEGER) AS line_no FROM typed
   UNION ALL
   SELECT {", ".join(_FIELDS)}, 'extract' AS source, CAST(NULL AS BIGINT) AS row_id, file_name,
          line_no FROM parsed
-)
+)"""
+
+MERGE_EXTRACT_INTO_PANEL_SQL = f"""WITH {TYPED_PANEL_CTE}, {JUDGED_LINES_CTE},
+{_CANDIDATES_CTE}
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY company_id, fiscal_year
     ORDER BY filed_at DESC, CASE WHEN source = 'panel' THEN 0 ELSE 1 END, row_id DESC NULLS LAST,
              file_name, line_no) AS rn
   FROM candidates) WHERE rn = 1"""
+
+_CONTENT = ", ".join(c for c in _FIELDS if c not in ("company_id", "fiscal_year", "filed_at"))
+
+STATEMENT_HISTORY_SQL = f"""WITH {TYPED_PANEL_CTE}, {JUDGED_LINES_CTE},
+{_CANDIDATES_CTE},
+filings AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY company_id, fiscal_year, filed_at
+    ORDER BY CASE WHEN source = 'panel' THEN 0 ELSE 1 END, row_id DESC NULLS LAST, file_name, line_no) = 1
+),
+versions AS (
+  SELECT * FROM filings
+  WINDOW w AS (PARTITION BY company_id, fiscal_year ORDER BY filed_at)
+  QUALIFY row_number() OVER w = 1 OR row({_CONTENT}) IS DISTINCT FROM lag(row({_CONTENT})) OVER w
+)
+SELECT company_id, fiscal_year, CAST(row_number() OVER w AS INTEGER) AS version, filed_at AS valid_from,
+  lead(filed_at) OVER w AS valid_to, source, {_CONTENT}
+FROM versions WINDOW w AS (PARTITION BY company_id, fiscal_year ORDER BY filed_at)"""

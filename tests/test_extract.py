@@ -16,6 +16,7 @@ CASES = [
     ("extract_quarantine", extract.extract_quarantine, extract_sql.EXTRACT_QUARANTINE_SQL),
     ("merge_extract_into_panel", extract.merge_extract_into_panel,
      extract_sql.MERGE_EXTRACT_INTO_PANEL_SQL),
+    ("statement_history", extract.statement_history, extract_sql.STATEMENT_HISTORY_SQL),
 ]
 
 
@@ -86,3 +87,12 @@ def test_merge_is_idempotent(spark, data_root):
     assert merged.select("company_id", "fiscal_year").distinct().count() == merged.count()
     again = extract.upsert_extract(merged, extract.parse_panel_extract(spark, d))
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+def test_last_versions_are_the_merged_statements(spark, sf001):
+    from solvency.operators.merge import COMPANY_YEAR, CONTENT_COLUMNS
+    last = extract.statement_history(spark, sf001).where(F.col("valid_to").isNull())
+    merged = extract.merge_extract_into_panel(spark, sf001)
+    columns = [*COMPANY_YEAR, *CONTENT_COLUMNS]
+    assert last.count() == merged.count()
+    assert last.select(columns).exceptAll(merged.select(columns)).count() == 0
