@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from .. import session
 
 _UNB = Window.unboundedPreceding
-_UNF = Window.unboundedFollowing
 
 
 def _names(cols: Sequence[str | Column]) -> list[Column]:
@@ -67,9 +66,11 @@ def carry_fill(
     ck = [f"_chunk{i}" for i in range(len(chunk_by))] if is_large is not None else []
     part = [*partition_by, *ck]
     d = df.withColumns({c: F.when(is_large, e) for c, e in zip(ck, chunk_by)})
-    w = Window.partitionBy(*part).orderBy(*order_by)
-    filled = {c: [F.last(c, True).over(w.rowsBetween(_UNB, 0))] for c in cols}
-    later = {c: [F.first(c, True).over(w.rowsBetween(0, _UNF))] for c in cols} if backward else {}
+    w = Window.partitionBy(*part).rowsBetween(_UNB, 0)
+    # Later rows are read in descending order: a frame up to the last row takes quadratic time.
+    forth, back = w.orderBy(*order_by), w.orderBy(*[F.desc(o) for o in order_by])
+    filled = {c: [F.last(c, True).over(forth)] for c in cols}
+    later = {c: [F.last(c, True).over(back)] for c in cols} if backward else {}
     if is_large is None:
         return d.withColumns({c: F.coalesce(*filled[c], *later.get(c, [])) for c in cols}).select(*original)
 
@@ -77,10 +78,11 @@ def carry_fill(
     ends = {f"_last_{c}": F.max_by(c, F.when(F.col(c).isNotNull(), key)) for c in cols}
     if backward:
         ends |= {f"_first_{c}": F.min_by(c, F.when(F.col(c).isNotNull(), key)) for c in cols}
-    wc = Window.partitionBy(*partition_by).orderBy(*ck)
-    passed = {f"_before_{c}": F.last(f"_last_{c}", True).over(wc.rowsBetween(_UNB, -1)) for c in cols}
+    wc = Window.partitionBy(*partition_by).rowsBetween(_UNB, -1)
+    passed = {f"_before_{c}": F.last(f"_last_{c}", True).over(wc.orderBy(*ck)) for c in cols}
     if backward:
-        passed |= {f"_after_{c}": F.first(f"_first_{c}", True).over(wc.rowsBetween(1, _UNF)) for c in cols}
+        passed |= {f"_after_{c}": F.last(f"_first_{c}", True).over(wc.orderBy(*[F.desc(k) for k in ck]))
+                   for c in cols}
     chunks = d.where(is_large).groupBy(*part).agg(
         *[e.alias(n) for n, e in ends.items()]).select(*part, *[e.alias(n) for n, e in passed.items()])
 
