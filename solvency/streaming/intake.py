@@ -56,11 +56,17 @@ def _write_updates(path: str):
 
 
 def start_intake(spark: SparkSession, paths: IntakePaths, files_per_batch: int = 1,
-                 available_now: bool = True, processing_time: str | None = None
-                 ) -> list[StreamingQuery]:
-    """Start the quarantine and statements queries; returns both handles."""
-    lines = (spark.readStream.schema(EXTRACT_SCHEMA)
-             .option("maxFilesPerTrigger", files_per_batch).parquet(paths.incoming))
+                 available_now: bool = True, processing_time: str | None = None,
+                 bytes_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Start the quarantine and statements queries; returns both handles.
+
+    A micro-batch takes ``files_per_batch`` files or, if it is given, about
+    ``bytes_per_batch`` bytes of them: every batch costs some seconds, so many
+    small files are better taken by size.
+    """
+    limit = (("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else
+             ("maxFilesPerTrigger", files_per_batch))
+    lines = spark.readStream.schema(EXTRACT_SCHEMA).option(*limit).parquet(paths.incoming)
     judged = extract.judge_lines(lines)
 
     def trig(w):
@@ -82,9 +88,10 @@ def start_intake(spark: SparkSession, paths: IntakePaths, files_per_batch: int =
     return [quarantine, statements]
 
 
-def run_until_caught_up(spark: SparkSession, paths: IntakePaths, files_per_batch: int = 1) -> None:
+def run_until_caught_up(spark: SparkSession, paths: IntakePaths, files_per_batch: int = 1,
+                        bytes_per_batch: int | None = None) -> None:
     """Process every file present now, then stop (an incremental batch run)."""
-    queries = start_intake(spark, paths, files_per_batch, available_now=True)
+    queries = start_intake(spark, paths, files_per_batch, available_now=True, bytes_per_batch=bytes_per_batch)
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
