@@ -215,6 +215,30 @@ def test_fit_with_several_duration_blocks(leukaemia):
     assert abs(fit.loglik + 85.008425) < 1e-6
 
 
+@pytest.mark.parametrize("ranges", [1, 6])
+def test_newton_sums_need_no_more_memory_for_more_durations(spark, ranges):
+    """A task of a Newton step returns a few sums, whether all durations differ or nearly all are equal."""
+    # invented rows: half of them share one duration, the others have their own
+    rnd = np.random.default_rng(5)
+    rows = [(3.0 if i % 2 else 1 + i / 500, int(rnd.integers(0, 2)), float(rnd.normal())) for i in range(3000)]
+    df = spark.createDataFrame(rows, "duration double, event int, x double")
+    frame, xs, means, _, _ = survival.prepare_frame(df, "duration", "event", ["x"], n_blocks=ranges)
+    assert frame.rdd.getNumPartitions() == ranges
+    totals = survival._range_terms("duration", "event", xs, np.array([0.3]), {}, [])
+    assert frame.mapInPandas(totals, "task int, duration double, sums array<double>").count() == ranges
+    ll, gradient, info = survival._efron_sums(frame, "duration", "event", xs, np.array([0.3]))
+    t, e, x = (np.array(c, dtype=float) for c in zip(*rows))
+    x, expected, slope = x - means[0], 0.0, 0.0
+    w = np.exp(0.3 * x)
+    for at in np.unique(t[e == 1]):
+        tied = (t == at) & (e == 1)
+        expected, slope = expected + 0.3 * x[tied].sum(), slope + x[tied].sum()
+        for f in np.arange(tied.sum()) / tied.sum():
+            weight = w * ((t >= at) - f * tied)
+            expected, slope = expected - np.log(weight.sum()), slope - weight @ x / weight.sum()
+    assert abs(ll - expected) < 1e-8 * abs(expected) and abs(gradient[0] - slope) < 1e-7 and info[0, 0] > 0
+
+
 def test_fit_rejects_degenerate_inputs(spark):
     # made-up frames: no events, a constant covariate, two identical covariates
     base = [(float(t), t % 2, float(t % 3), float(t % 3)) for t in range(1, 30)]
