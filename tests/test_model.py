@@ -135,6 +135,12 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+def test_filter_of_the_model_frame_repeats_no_ratio(spark, small):
+    plan = model.complete_rows(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("total_assets" in line for line in filters)
+
+
 def test_fit_gradient_vanishes(spark, small):
     fit = model.full_fit(spark, small)
     frame, xs, means, _, _ = survival.prepare_frame(model.model_frame(spark, small), "duration",
