@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from solvency import session
 from solvency.operators import survival
 from solvency.plans import model
 from solvency.schema import COVARIATES
@@ -92,3 +93,11 @@ def test_companies_as_subjects(spark, data_root):
     beta, se = brute_force(rows, COVARIATES)
     assert found["covariate"].tolist() == COVARIATES
     assert np.allclose(found["coef"], beta, atol=1e-6) and np.allclose(found["se"], se, rtol=1e-6)
+
+
+def test_intervals_are_joined_once_for_all_steps_of_the_fit(spark, data_root, monkeypatch):
+    read, fit = [], survival.fit_cox
+    monkeypatch.setattr(survival, "fit_cox", lambda df, *args, **kw: read.append(df) or fit(df, *args, **kw))
+    session.clear_memo()
+    model.cox_counting_process_fit(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
