@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import STATEMENT_COLUMNS
-from . import scan
 
 COMPANY_YEAR = ["company_id", "fiscal_year"]
 # What a statement says, without whose it is and when it was filed.
@@ -46,20 +45,17 @@ def statement_versions(candidates: DataFrame) -> DataFrame:
     version holds from ``valid_from`` until ``valid_to``, which is null for the last.
     Candidates need a company, a year and a filing time.
 
-    Filings are numbered over the whole table and compared with the one numbered
-    before, so company-years with very many filings are spread over tasks too.
+    The wide candidates are shuffled and sorted once, by company-year and filing
+    time; all comparisons then read neighbouring rows.
     """
     order = [*COMPANY_YEAR, "filed_at"]
-    filings = scan.global_positions(latest_per_key(candidates, order), order, "_place")
+    at_one_time = Window.partitionBy(*order).orderBy(filing_priority())
+    by_time = Window.partitionBy(*COMPANY_YEAR).orderBy("filed_at")
+    filings = candidates.repartition(*COMPANY_YEAR).withColumn(
+        "_place", F.row_number().over(at_one_time)).where("_place = 1")
     content = F.struct(*CONTENT_COLUMNS)
-    earlier = filings.select((F.col("_place") + 1).alias("_place"), *COMPANY_YEAR, content.alias("_earlier"))
-    changed = filings.join(earlier, ["_place", *COMPANY_YEAR], "left").where(
-        ~content.eqNullSafe(F.col("_earlier"))).select(*order, "source", *CONTENT_COLUMNS)
-
-    versions = scan.global_positions(changed, order, "_place")
-    following = versions.select((F.col("_place") - 1).alias("_place"), *COMPANY_YEAR,
-                                F.col("filed_at").alias("valid_to"))
-    first = versions.groupBy(*COMPANY_YEAR).agg(F.min("_place").alias("_first"))
-    return versions.join(following, ["_place", *COMPANY_YEAR], "left").join(first, COMPANY_YEAR).select(
-        *COMPANY_YEAR, (F.col("_place") - F.col("_first") + 1).cast("int").alias("version"),
-        F.col("filed_at").alias("valid_from"), "valid_to", "source", *CONTENT_COLUMNS)
+    versions = filings.withColumn("_earlier", F.lag(content).over(by_time)).where(
+        ~content.eqNullSafe(F.col("_earlier")))
+    return versions.select(
+        *COMPANY_YEAR, F.row_number().over(by_time).alias("version"), F.col("filed_at").alias("valid_from"),
+        F.lead("filed_at").over(by_time).alias("valid_to"), "source", *CONTENT_COLUMNS)

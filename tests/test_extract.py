@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from solvency.plans import extract, extract_sql
 from solvency.sources import extract as parser
+from solvency.sources import tables
 from tests.frames import assert_same_rows, duck
 
 CASES = [
@@ -96,3 +97,10 @@ def test_last_versions_are_the_merged_statements(spark, sf001):
     columns = [*COMPANY_YEAR, *CONTENT_COLUMNS]
     assert last.count() == merged.count()
     assert last.select(columns).exceptAll(merged.select(columns)).count() == 0
+
+
+def test_versions_shuffle_the_statements_once(spark, sf001):
+    from solvency.operators.merge import statement_versions
+    candidates = extract.panel_candidates(tables.load_panel(spark, sf001))
+    plan = statement_versions(candidates)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
