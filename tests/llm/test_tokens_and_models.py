@@ -150,6 +150,24 @@ def test_known_runs_stay_bounded(monkeypatch):
     assert len(cache._known) < 40
 
 
+def test_each_distinct_run_is_encoded_once():
+    encoded = []
+    cache = pieces.RunCache(lambda runs: encoded.extend(runs) or [r.encode() for r in runs])
+    texts = [" ".join(f"w{i}" for i in range(n, n + 50_000)) for n in range(0, 400_000, 50_000)] * 2
+    assert cache.ids(texts[:8]) + cache.ids(texts[8:]) == [t.encode() for t in texts]
+    assert len(encoded) == len(set(encoded))
+
+
+def test_runs_part_only_where_tokenizers_do():
+    # Made-up texts of white space of one or several bytes, words and signs.
+    seen = []
+    cache = pieces.RunCache(lambda runs: seen.extend(runs) or [r.encode() for r in runs])
+    wide = chr(0x3000)
+    assert cache.ids(["a, b  ", f"c {wide} d\n\ne", "", "don't"]) == [
+        t.encode() for t in ("a, b  ", f"c {wide} d\n\ne", "", "don't")]
+    assert sorted(seen) == sorted(["a", ",", " b", "  ", "c", f" {wide}", " d", "\n", "e", "don't"])
+
+
 def test_numbers_without_letters_have_no_language(spark):
     rows = [(i, t, lang) for i, (t, lang) in enumerate(
         [("the cat and the dog sat on that mat", "en"), ("le chat et le chien sont dans la maison", "fr")] * 20)]
