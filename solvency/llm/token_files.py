@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,27 +25,83 @@ from solvency import session
 from solvency.llm.tokenizing import TextEncoder, tokenizer
 
 SHARD_TOKENS = 1 << 24
+BATCH_ROWS = 1000
+#: Tokens that are packed or unpacked at once, if they are not all of one document.
+TOKENS_AT_ONCE = 1 << 18
 #: Byte lengths of the four values that a control byte describes.
-LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
 
-def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit values."""
+def _before(sizes: np.ndarray) -> np.ndarray:
+    """The sum of the sizes before each one, and at the end that of all."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _controls(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the control bytes of each document start, and the place of each value among those they describe."""
+    controls = _before(-(-sizes // 4))
+    return controls, np.arange(sizes.sum()) + np.repeat(4 * controls[:-1] - _before(sizes)[:-1], sizes)
+
+
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte strings that lie one after another; ``ends`` begins with 0."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1,
+                                 [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def pack_documents(values: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control and data bytes of each document; ``values`` holds the unsigned 32-bit values of all."""
     values = values.astype("<u4")
     more = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    padded = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    padded[:len(values)] = more
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) <= more[:, None]
-    return control.tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    controls, place = _controls(sizes)
+    padded = np.zeros(4 * controls[-1], np.uint8)
+    padded[place] = more
+    a, b, c, d = padded.reshape(-1, 4).T
+    at = _before(more + np.uint8(1))
+    data = np.empty(at[-1], np.uint8)
+    data[at[:-1]] = values
+    for more_bytes in range(1, 4):
+        some = np.flatnonzero(more >= more_bytes)
+        data[at[some] + more_bytes] = values[some] >> np.uint32(8 * more_bytes)
+    return _binaries(a | b << 2 | c << 4 | d << 6, controls), _binaries(data, at[_before(sizes)])
+
+
+def unpack_documents(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The values that ``pack_documents`` was given, from all control and all data bytes."""
+    lengths = LENGTHS[control].reshape(-1)[_controls(sizes)[1]]
+    at = _before(lengths)[:-1]
+    values = data[at].astype("<u4")
+    for more_bytes in range(1, 4):
+        some = np.flatnonzero(lengths > more_bytes)
+        values[some] |= data[at[some] + more_bytes].astype(np.uint32) << np.uint32(8 * more_bytes)
+    return values
+
+
+def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
+    """Control and data bytes of unsigned 32-bit values."""
+    control, data = pack_documents(values, np.array([len(values)]))
+    return control[0].as_py(), data[0].as_py()
 
 
 def unpack_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The values that ``pack_values`` was given."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+    return unpack_documents(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), np.array([count]))
+
+
+def _content(column: pa.Array, kind: str = "B") -> np.ndarray:
+    """The bytes of all values of a binary column, one after another, as numbers of a kind."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(kind) if data else np.zeros(0, kind)
+
+
+def _some_documents(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A batch in parts of about ``TOKENS_AT_ONCE`` tokens, with the sizes of their documents."""
+    part = _before(sizes)[:-1] // TOKENS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a), sizes[a:b]
 
 
 _TOKENS = "doc_id long, ids binary, id long, n long"
@@ -57,8 +114,8 @@ def _encode(definition: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, total = TextEncoder(definition, kind), np.zeros(0, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                some = batch.slice(at, BATCH_ROWS)
                 ids = [x + end for x in encode.ids(some["text"].to_pylist())]
                 counted = np.bincount(np.frombuffer(b"".join(ids), kind), minlength=len(total))
                 counted[:len(total)] += total
@@ -77,16 +134,15 @@ def _write_shard(rank_of: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), kind) for x in batch["ids"]]
-            sizes = np.array([len(x) for x in ids], np.int64)
-            packed = [pack_values(rank_of[x]) for x in ids]
-            starts = start + np.cumsum(sizes) - sizes
-            start += int(sizes.sum())
-            yield pa.record_batch({
-                "shard": pa.array(np.full(len(ids), shard, np.int32)), "doc_id": batch["doc_id"],
-                "start_in_shard": pa.array(starts), "n_tokens": pa.array(sizes),
-                "control": pa.array([c for c, _ in packed], pa.binary()),
-                "data": pa.array([d for _, d in packed], pa.binary())})
+            lengths = pc.binary_length(batch["ids"]).to_numpy(zero_copy_only=False)
+            for some, sizes in _some_documents(batch, lengths.astype(np.int64) // np.dtype(kind).itemsize):
+                control, data = pack_documents(rank_of[_content(some["ids"], kind)], sizes)
+                starts = start + _before(sizes)
+                start = int(starts[-1])
+                yield pa.record_batch({
+                    "shard": pa.array(np.full(len(sizes), shard, np.int32)), "doc_id": some["doc_id"],
+                    "start_in_shard": pa.array(starts[:-1]), "n_tokens": pa.array(sizes),
+                    "control": control, "data": data})
 
     return run
 
@@ -124,13 +180,15 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 def _read(id_of: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [id_of[unpack_values(c.as_py(), d.as_py(), n)].tobytes() for c, d, n in
-                   zip(batch["control"], batch["data"], batch["n_tokens"].to_pylist())]
-            yield pa.record_batch({
-                "shard": batch["shard"], "doc_id": batch["doc_id"],
-                "start_in_shard": batch["start_in_shard"], "n_tokens": batch["n_tokens"],
-                "ids": pa.array(ids, pa.binary()),
-                "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64())})
+            for some, sizes in _some_documents(batch, batch["n_tokens"].to_numpy(zero_copy_only=False)):
+                ids = id_of[unpack_documents(_content(some["control"]), _content(some["data"]), sizes)]
+                ends = 4 * _before(sizes)
+                content = memoryview(ids).cast("B")
+                yield pa.record_batch({
+                    "shard": some["shard"], "doc_id": some["doc_id"],
+                    "start_in_shard": some["start_in_shard"], "n_tokens": some["n_tokens"],
+                    "ids": _binaries(ids, ends),
+                    "ids_crc32": pa.array([zlib.crc32(content[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())})
 
     return run
 
